@@ -38,6 +38,15 @@ FACT_COLUMNS = [
     "FiltroTabela",
 ] + layout.MEASURES
 
+# Columns kept beside the facts so deliveries render from the checkpoint alone.
+WORK_EXTRA = (
+    ["portfolio", "Autorzc", "PorteCli", "IniRelactCli", "FatAnual", "ClassCli", "TpCtrl", "TpCtrlNorm", "CongEcon"]
+    + [a for a in layout.OPERATION_ATTRS if a not in ("IPOC", "Contrt", "Mod", "CaracEspecial")]
+    + ["Ident", "Valor", "Perc", "Qtd", "Tp_3", "Ident_2", "PercGar", "VlrOrig", "VlrData", "DtReav"]
+    + ["ClasAtFin", "EstInstFin", "VlrContBr4966", "TJE", "CartProvMin", "RendMes", "EstagioMotivo", "EstagioDtAlocacao"]
+    + [f"raw_{m}" for m in layout.MEASURES]
+)
+
 RENEG_FIELDS = ["VerificaReneg", "NUM_OPER_RENEG_PCELD", "VAL_RENEG_OPER_CATAO", "MES_MOVTO_ACORD"]
 INF_OUT = ["Cd_2", "Tp_2", "Ident", "Valor", "Perc", "Qtd"]
 
@@ -98,8 +107,10 @@ class CreditRegister:
             *[F.col(f"op._{a}").alias(a) for a in layout.OPERATION_ATTRS],
             *filing.first_inf_gar_columns(),
             *[c.alias(f"raw_{n}") for c, n in zip(filing.raw_measure_columns(), layout.MEASURES)],
-            F.col("op.ContInstFinRes4966").alias("acct"),
-            F.col("op.Venc").alias("venc_struct"),
+            *[F.col(f"op.ContInstFinRes4966._{a}").alias(a) for a in ("ClasAtFin", "EstInstFin", "TJE", "CartProvMin", "RendMes")],
+            F.col("op.ContInstFinRes4966._VlrContBr").alias("VlrContBr4966"),
+            F.col("op.ContInstFinRes4966.Estagio._Motivo").alias("EstagioMotivo"),
+            F.col("op.ContInstFinRes4966.Estagio._DtAlocacao").alias("EstagioDtAlocacao"),
         )
         ops = ops.withColumns(
             {
@@ -167,6 +178,12 @@ class CreditRegister:
         """The normalized fact table (not yet written)."""
         return self.rewritten.select(*FACT_COLUMNS)
 
+    @cached_property
+    def work_rows(self) -> DataFrame:
+        """Fact rows plus everything the documents need (the checkpointed table)."""
+        extra = [c for c in WORK_EXTRA if c not in FACT_COLUMNS]
+        return self.rewritten.select(*FACT_COLUMNS, *extra)
+
     @cached_property
     def audit(self) -> DataFrame:
         """(dt_data, Cd, Cd_2) of every renegotiated surviving operation, duplicates kept."""

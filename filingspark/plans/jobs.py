@@ -17,7 +17,7 @@ from filingspark import layout
 from filingspark.operators import accounts, filing, ids, renegotiation, rules, totals
 from filingspark.functions.text import lenient_decimal
 from filingspark.operators.joins import keys_absent, lookup_join
-from filingspark.plans.credit_register import OP_KEY, CreditRegister
+from filingspark.plans.credit_register import FACT_COLUMNS, OP_KEY, CreditRegister
 from filingspark.sources import tables
 
 
@@ -311,3 +311,107 @@ def rule_funnel(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- monthly run outputs ------------------------------------------------------------
+
+def _monthly(spark: SparkSession, folder: str, name: str, resume: bool = False, out_root: str | None = None):
+    from filingspark.plans.lineage import new_work_dir
+    from filingspark.plans.monthly import MonthlyRun
+
+    return MonthlyRun(spark, folder, out_root or new_work_dir(spark, name), resume=resume)
+
+
+def normalized_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry point one: write the fact table partitioned by date (with the
+    renegotiation audit and the quarantined records) and read it back."""
+    run = _monthly(spark, folder, "normalized_facts")
+    normalized = run.normalized()
+    run.quarantine()
+    run.write_audit(normalized)
+    return normalized.select(*FACT_COLUMNS)
+
+
+def portfolio_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the per-portfolio tables by date; returns rows per (table, date)."""
+    run = _monthly(spark, folder, "portfolio_tables")
+    paths = run.portfolio_tables(run.normalized())
+    out = None
+    for name, path in paths.items():
+        t = spark.read.parquet(path).groupBy("dt_data").count().select(
+            F.lit(name).alias("table"), F.col("dt_data").cast("string"), F.col("count").alias("rows")
+        )
+        out = t if out is None else out.unionByName(t)
+    return out
+
+
+def renegotiation_audit_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the audit text per delivery date; returns its lines."""
+    run = _monthly(spark, folder, "renegotiation_audit_file")
+    return run.write_audit(run.register.work_rows)
+
+
+def _ready(spark: SparkSession, folder: str) -> DataFrame:
+    from filingspark.plans.monthly import MonthlyRun
+
+    run = MonthlyRun(spark, folder, out_root="")
+    return run.ready(run.register.work_rows)
+
+
+def client_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed operations regrouped into client blocks with ordered positions."""
+    from filingspark.operators import render
+
+    return render.client_blocks(_ready(spark, folder))
+
+
+def client_open_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Start tag of every client block."""
+    from filingspark.operators import render
+
+    blocks = render.client_blocks(_ready(spark, folder)).select(*render.BLOCK_KEYS)
+    return render.client_open_tags(blocks)
+
+
+def render_operation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every routed operation rendered as its indented Op element."""
+    from filingspark.operators import render
+
+    return render.render_operations(_ready(spark, folder))
+
+
+def render_client_fragments(spark: SparkSession, folder: str) -> DataFrame:
+    """Client fragments as ordered rows (start tag, operations, end tag)."""
+    from filingspark.operators import render
+
+    return render.fragment_rows(_ready(spark, folder))
+
+
+def delivery_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting dates that get deliveries."""
+    from filingspark.plans import monthly
+
+    run = _run(spark, folder)
+    return monthly.delivery_dates(run.work_rows, run.dates)
+
+
+def delivery_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Header of each delivery document per date and portfolio."""
+    from filingspark.plans.monthly import MonthlyRun
+
+    run = MonthlyRun(spark, folder, out_root="")
+    return run.headers(run.register.work_rows)
+
+
+def portfolio_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry point two: write one ordered document per date and portfolio;
+    returns the manifest of part files in concatenation order."""
+    run = _monthly(spark, folder, "portfolio_documents")
+    return run.write_documents(run.normalized())
+
+
+def credit_register_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole monthly run; returns the modality totals it wrote."""
+    run = _monthly(spark, folder, "credit_register_run")
+    outputs = run.run_all()
+    return spark.read.schema(outputs["totals"].schema).parquet(run.out.totals).select(*outputs["totals"].columns)
