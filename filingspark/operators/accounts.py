@@ -69,18 +69,22 @@ def runoff_accounts(records: DataFrame, runoff_list: DataFrame) -> DataFrame:
     )
 
 
-def blocked_accounts(records: DataFrame, blocked_list: DataFrame) -> DataFrame:
-    """Distinct blocked (account, mod) pairs from the account file and the list file."""
-    from_file = records.where(is_blocked_record()).select("account", F.lit(config.CARD_MODALITY).alias("mod"))
-    from_list = blocked_list.select(
+def file_blocked_pairs(records: DataFrame) -> DataFrame:
+    """(account, card modality) for account records with a blocking status or too many days overdue."""
+    return records.where(is_blocked_record()).select("account", F.lit(config.CARD_MODALITY).alias("mod"))
+
+
+def listed_blocked_pairs(blocked_list: DataFrame) -> DataFrame:
+    """(account, mod) pairs of the blocked list file; modality defaults to card credit."""
+    return blocked_list.select(
         account_key(F.col("NUM_CTA_CATAO")).alias("account"),
         F.trim(F.coalesce(F.col("MOD"), F.col("MOD_INT"), F.lit(config.CARD_MODALITY))).alias("mod"),
-    )
-    return (
-        from_file.unionByName(from_list)
-        .where(F.col("account").isNotNull() & (F.col("account") != ""))
-        .distinct()
-    )
+    ).where(F.col("account").isNotNull() & (F.col("account") != ""))
+
+
+def blocked_accounts(records: DataFrame, blocked_list: DataFrame) -> DataFrame:
+    """Distinct blocked (account, mod) pairs from the account file and the list file."""
+    return file_blocked_pairs(records).unionByName(listed_blocked_pairs(blocked_list)).distinct()
 
 
 def account_profile(account_lines: DataFrame, sample_size: int = 3) -> DataFrame:

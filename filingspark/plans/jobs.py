@@ -415,3 +415,215 @@ def credit_register_run(spark: SparkSession, folder: str) -> DataFrame:
     run = _monthly(spark, folder, "credit_register_run")
     outputs = run.run_all()
     return spark.read.schema(outputs["totals"].schema).parquet(run.out.totals).select(*outputs["totals"].columns)
+
+
+# -- delivery checks -----------------------------------------------------------------
+
+def _deliveries(spark: SparkSession, folder: str):
+    from filingspark.operators import validate
+
+    return validate.Deliveries(tables.read_lines(spark, folder, tables.DELIVERY_LINES))
+
+
+def check_id_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """S81 violations of delivered filings."""
+    from filingspark.operators import validate
+
+    return validate.check_id_prefix(_deliveries(spark, folder))
+
+
+def check_child_order(spark: SparkSession, folder: str) -> DataFrame:
+    """B01 violations of delivered filings."""
+    from filingspark.operators import validate
+
+    return validate.check_child_order(_deliveries(spark, folder))
+
+
+def check_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """C83 findings of delivered filings."""
+    from filingspark.operators import validate
+
+    return validate.check_stage(_deliveries(spark, folder))
+
+
+def check_min_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """I13 findings of delivered filings."""
+    from filingspark.operators import validate
+
+    return validate.check_min_exposure(_deliveries(spark, folder))
+
+
+def check_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Misrouted accounts in delivered filings."""
+    from filingspark.operators import validate
+
+    recs = _run(spark, folder).account_records
+    return validate.check_routing(_deliveries(spark, folder), validate.runoff_set(recs))
+
+
+def check_exclusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Card operations on blocked accounts in delivered filings."""
+    from filingspark.operators import validate
+
+    recs = _run(spark, folder).account_records
+    return validate.check_exclusion(_deliveries(spark, folder), validate.blocked_set(recs))
+
+
+def check_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered filings that lack the closing root tag."""
+    from filingspark.operators import validate
+
+    return validate.check_complete(tables.read_lines(spark, folder, tables.DELIVERY_LINES))
+
+
+def violation_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """First five violations per delivered file and rule."""
+    from filingspark.operators import validate
+
+    recs = _run(spark, folder).account_records
+    return validate.first_examples(validate.violations(_deliveries(spark, folder), recs))
+
+
+def delivery_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry point three: per delivered file and rule a count, status and examples."""
+    from filingspark.operators import validate
+
+    recs = _run(spark, folder).account_records
+    return validate.validation_report(_deliveries(spark, folder), recs)
+
+
+# -- structure beyond the schema ---------------------------------------------------------
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown elements and attributes found in well-formed filing records."""
+    from filingspark.operators import structure
+
+    return structure.schema_drift(_run(spark, folder).doc)
+
+
+def repeated_children(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Estagio and loss element of each operation, read and rendered as lists."""
+    from filingspark.operators import structure
+
+    return structure.repeated_children(_run(spark, folder).doc)
+
+
+def xsd_check(spark: SparkSession, folder: str, xsd_path: str | None = None) -> DataFrame:
+    """Filing units that break an XSD (by default one generated from the layout)."""
+    from filingspark.operators import structure
+    from filingspark.plans.lineage import new_work_dir
+
+    doc = _run(spark, folder).doc
+    if xsd_path is None:
+        xsd_path = structure.write_xsd(
+            spark, new_work_dir(spark, "xsd_check") + "/layout.xsd", structure.layout_xsd(doc.record_tag)
+        )
+    return structure.xsd_check(doc, xsd_path)
+
+
+# -- reruns and reconciliation ---------------------------------------------------------------
+
+def _table_digest(spark: SparkSession, path: str, name: str, keys: list[str]) -> DataFrame:
+    """Rows and an order-independent content hash per partition key value."""
+    df = spark.read.option("basePath", path).parquet(path)
+    cols = [c for c in df.columns if c not in keys]
+    return df.groupBy(*[F.col(k).cast("string").alias(k) for k in keys]).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).cast("string").alias("digest"),
+    ).select(F.lit(name).alias("output"), F.concat_ws("/", *keys).alias("partition"), "rows", "digest")
+
+
+def _leftovers(spark: SparkSession, root: str) -> int:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    n = 0
+    while it.hasNext():
+        s = it.next().getPath().toString()
+        if "/_temporary" in s or "/.spark-staging" in s:
+            n += 1
+    return n
+
+
+def rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a run after entry point one, restart it with ``resume`` and compare
+    every output, per partition, with one uninterrupted run.
+
+    Returns one row per (output, partition) with both runs' row counts and
+    content digests, ``same`` when they agree, and the number of leftover
+    temporary files under the restarted run (always 0 with Spark's commit
+    protocol).
+    """
+    from filingspark.plans.lineage import new_work_dir
+    from filingspark.plans.monthly import MonthlyRun
+
+    stopped_root = new_work_dir(spark, "rerun_after_stop")
+    first = MonthlyRun(spark, folder, stopped_root)
+    first.normalized()
+    first.quarantine()
+    resumed = MonthlyRun(spark, folder, stopped_root, resume=True)
+    resumed.run_all()
+    clean_root = new_work_dir(spark, "rerun_after_stop_clean")
+    MonthlyRun(spark, folder, clean_root).run_all()
+
+    def digests(root: str) -> DataFrame:
+        o = MonthlyRun(spark, folder, root).out
+        parts = [
+            _table_digest(spark, o.normalized, "normalized", ["dt_data"]),
+            _table_digest(spark, o.totals, "totals", ["dt_data", "dataset"]),
+            _table_digest(spark, o.path("work/data_set"), "data_set", ["dt_data"]),
+            _table_digest(spark, o.path("xml_ready"), "xml_ready", ["dt_data", "portfolio"]),
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    a = digests(stopped_root).withColumnsRenamed({"rows": "rows_restarted", "digest": "digest_restarted"})
+    b = digests(clean_root).withColumnsRenamed({"rows": "rows_uninterrupted", "digest": "digest_uninterrupted"})
+    leftover = _leftovers(spark, stopped_root)
+    return a.join(b, ["output", "partition"], "full").select(
+        "output",
+        "partition",
+        "rows_restarted",
+        "rows_uninterrupted",
+        (
+            F.coalesce(F.col("digest_restarted") == F.col("digest_uninterrupted"), F.lit(False))
+            & F.coalesce(F.col("rows_restarted") == F.col("rows_uninterrupted"), F.lit(False))
+        ).alias("same"),
+        F.lit(leftover).cast("long").alias("leftover_files"),
+    )
+
+
+def date_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Two monthly runs into one table: the second covers only the current
+    month's files, replaces that month's partition and leaves the late files'
+    dates untouched.  Returns the final table: rows per date and the run that
+    wrote each date."""
+    from filingspark.plans.lineage import new_work_dir
+    from filingspark.sinks.writers import write_partitioned
+
+    run = _run(spark, folder)
+    path = new_work_dir(spark, "date_partition_overwrite")
+    records = run.doc.records.join(run.dates, "file_name")
+    first = records.select("dt_data", "file_name", "cli_seq", F.lit(1).alias("run"))
+    write_partitioned(first, path, ["dt_data"])
+    dated_files = run.dates.where(F.col("file_name").rlike(r"\d{8}")).select("file_name")
+    second = records.join(dated_files, "file_name", "left_semi").select(
+        "dt_data", "file_name", "cli_seq", F.lit(2).alias("run")
+    )
+    write_partitioned(second, path, ["dt_data"])
+    table = spark.read.schema("file_name string, cli_seq int, run int, dt_data string").parquet(path)
+    return table.groupBy("dt_data").agg(
+        F.count(F.lit(1)).alias("records"), F.min("run").alias("written_by_run"), F.max("run").alias("max_run")
+    ).select("dt_data", "records", "written_by_run")
+
+
+def reconcile_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare this run's rendered output with earlier deliveries, both
+    portfolios combined: modality totals, client block counts and operation
+    fragments per date."""
+    from filingspark.operators import reconcile
+
+    return reconcile.run_against_deliveries(spark, folder)
