@@ -103,8 +103,12 @@ def raw_measure_columns(op: str = "op") -> list[Column]:
         F.coalesce(F.col(f"{op}._VlrContBr"), F.col(f"{op}.ContInstFinRes4966._VlrContBr")).alias("VlrContBr"),
     ]
     inf = F.col(f"{op}.Inf")
+
+    def code_is(code: str):
+        return lambda x: F.trim(x["_Cd"]) == F.lit(code)
+
     for code in layout.BUCKET_CODES:
-        from_inf = F.get(F.filter(inf, lambda x, c=code: F.trim(x["_Cd"]) == F.lit(c)), 0)["_Valor"]
+        from_inf = F.get(F.filter(inf, code_is(code)), 0)["_Valor"]
         cols.append(F.coalesce(F.col(f"{op}.Venc._v{code}"), from_inf).alias(f"v{code}"))
     return cols
 
