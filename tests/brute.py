@@ -401,3 +401,41 @@ def delivery_ops(folder: str) -> list[dict]:
                 e = None
             out.append({"file_name": f, "op_seq": seq, "Cd": cd, "_op": e, "_text": unit})
     return out
+
+
+def headers_of(folder: str, table: str) -> dict[str, dict]:
+    out = {}
+    for f, text in documents(folder, table).items():
+        m = re.search(r"<Doc3040((?:\s+[^\s=<>/]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*/?>", text)
+        cnpj = None
+        if m:
+            try:
+                cnpj = ET.fromstring("<Doc3040" + m.group(1) + "/>").get("CNPJ")
+            except ET.ParseError:
+                pass
+        out[f] = {"CNPJ": cnpj}
+    return out
+
+
+def delivery_blocks(folder: str) -> dict[tuple, list]:
+    """Client blocks of delivered documents: (file, cli_seq) -> parsed Op elements."""
+    out: dict[tuple, list] = {}
+    for f, text in documents(folder, "delivery_lines").items():
+        end = text.find("</Doc3040>")
+        body = text if end < 0 else text[:end]
+        starts = [(m.start(), m.group(1)) for m in re.finditer(r"<(Cli|Op)(?=[\s/>]|$)", body)]
+        seq = 0
+        for i, (s, kind) in enumerate(starts):
+            unit = body[s : starts[i + 1][0] if i + 1 < len(starts) else len(body)]
+            if kind == "Cli":
+                seq += 1
+                out[(f, seq)] = []
+                continue
+            inner = re.sub(r"</Cli>\s*$", "", unit)
+            try:
+                e = ET.fromstring("<U>" + inner + "</U>").find("Op")
+            except ET.ParseError:
+                e = None
+            if seq:
+                out[(f, seq)].append(e)
+    return out
