@@ -122,3 +122,70 @@ def account_profile(account_lines: DataFrame, sample_size: int = 3) -> DataFrame
             F.coalesce("samples", F.array().cast("array<string>")).alias("samples"),
         )
     )
+
+
+# DuckDB statements stating the same results over the input tables (used as
+# a cross-check of the jobs above).
+ACCOUNT_RECORDS_SQL = r"""
+SELECT line_id, org, account, status, status2, days_overdue, runoff_ind
+FROM (
+  SELECT line_id, line,
+         substring(line, 1, 3) AS org,
+         substring(regexp_replace(trim(substring(line, 7, 19)), '[\x00\t\n\r]', '', 'g'), 1, 19) AS account,
+         upper(trim(substring(line, 83, 1))) AS status,
+         upper(trim(substring(line, 84, 1))) AS status2,
+         coalesce(TRY_CAST(nullif(regexp_extract(trim(substring(line, 171, 5)), '-?[0-9]+', 0), '') AS INTEGER), 0) AS days_overdue,
+         upper(trim(substring(line, 592, 1))) AS runoff_ind
+  FROM account_lines
+)
+WHERE length(line) >= 175 AND org NOT IN ('000', '999') AND account <> ''
+"""
+
+_BLOCKED_RECORD_SQL = (
+    "(status IN ('B','H','I','J','L','M','Q','S','U','Y','X') "
+    "OR status2 IN ('B','H','I','J','L','M','Q','S','U','Y','X') OR days_overdue > 5)"
+)
+
+RUNOFF_ACCOUNTS_SQL = f"""
+WITH rec AS ({ACCOUNT_RECORDS_SQL}),
+src AS (
+  SELECT account, '1' AS flag FROM rec WHERE runoff_ind = 'S'
+  UNION ALL
+  SELECT lpad(trim(coalesce(CONTA, NUM_CTA_CATAO)), 19, '0') AS account, coalesce(FLAG, '1') AS flag FROM runoff_list
+)
+SELECT account, coalesce(max(CASE WHEN flag = '1' THEN '1' END), min(flag)) AS flag
+FROM src WHERE account IS NOT NULL AND account <> ''
+GROUP BY account
+"""
+
+BLOCKED_ACCOUNTS_SQL = f"""
+WITH rec AS ({ACCOUNT_RECORDS_SQL})
+SELECT DISTINCT account, mod FROM (
+  SELECT account, '1904' AS mod FROM rec WHERE {_BLOCKED_RECORD_SQL}
+  UNION ALL
+  SELECT substring(regexp_replace(trim(NUM_CTA_CATAO), '[\\x00\\t\\n\\r]', '', 'g'), 1, 19) AS account,
+         trim(coalesce(MOD, MOD_INT, '1904')) AS mod
+  FROM blocked_list
+) WHERE account IS NOT NULL AND account <> ''
+"""
+
+ACCOUNT_PROFILE_SQL = f"""
+WITH lines AS (SELECT file_name, count(*) AS lines_read,
+                      count(*) FILTER (WHERE length(line) < 175 OR substring(line, 1, 3) IN ('000', '999')) AS lines_skipped
+               FROM account_lines GROUP BY file_name),
+rec AS (
+  SELECT a.file_name, a.line_no, a.line_id, substring(a.line, 7, 19) AS raw_account, r.*
+  FROM account_lines a JOIN ({ACCOUNT_RECORDS_SQL}) r USING (line_id)
+),
+per AS (
+  SELECT file_name,
+         count(DISTINCT CASE WHEN runoff_ind = 'S' THEN account END) AS runoff_accounts,
+         count(DISTINCT CASE WHEN {_BLOCKED_RECORD_SQL} THEN account END) AS blocked_accounts,
+         list_slice(list(raw_account ORDER BY line_no, line_id), 1, 3) AS samples
+  FROM rec GROUP BY file_name
+)
+SELECT l.file_name, l.lines_read, l.lines_skipped,
+       coalesce(p.runoff_accounts, 0) AS runoff_accounts, coalesce(p.blocked_accounts, 0) AS blocked_accounts,
+       coalesce(p.samples, []) AS samples
+FROM lines l LEFT JOIN per p USING (file_name)
+"""

@@ -131,3 +131,27 @@ def party_id_columns():
         F.when(F.trim(F.col("Tp")) == "1", F.col("CdTratadoFinal")).otherwise(F.col("DetCli")).alias("Cd_1"),
         F.coalesce(F.col("Tp_2") == "0316", F.lit(False)).alias("is_tp_0316"),
     ]
+
+
+# DuckDB statement stating the chain resolution over id_remap.
+REMAP_CLOSURE_SQL = """
+WITH RECURSIVE m AS (
+  SELECT source, min(target) AS target FROM (
+    SELECT coalesce(Cd, cpf_origem) AS source, coalesce(CdTratado, cpf_destino) AS target FROM id_remap
+  ) WHERE source IS NOT NULL AND target IS NOT NULL GROUP BY source
+),
+walk(source, cur, hops, path, cyc) AS (
+  SELECT source, target, 1, [source], target = source FROM m
+  UNION ALL
+  SELECT w.source, m.target, w.hops + 1, list_append(w.path, w.cur), list_contains(list_append(w.path, w.cur), m.target)
+  FROM walk w JOIN m ON m.source = w.cur
+  WHERE NOT w.cyc
+)
+SELECT source,
+       CASE WHEN cyc THEN list_min(list_slice(list_append(path, cur), list_position(list_append(path, cur), cur), len(path) + 1))
+            ELSE cur END AS final_id,
+       CAST(CASE WHEN cyc THEN NULL ELSE hops END AS INTEGER) AS hops,
+       cyc AS cyclic
+FROM walk
+WHERE cyc OR cur NOT IN (SELECT source FROM m)
+"""

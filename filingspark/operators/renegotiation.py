@@ -121,3 +121,67 @@ def warn_if_empty(health_row) -> None:
             health_row["raw_rows"],
             health_row["unparsed_dates"],
         )
+
+
+# DuckDB statements stating the same results over reneg_dump (as_of 2026-06-15).
+def _duck_date(col: str) -> str:
+    t = f"trim({col})"
+    named = r"^(\d{2})-([A-Za-z]{3})-(\d{2}|\d{4})$"
+    months = "['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC']"
+    year = f"regexp_extract({t}, '{named}', 3)"
+    year4 = f"(CASE WHEN length({year}) = 2 THEN '20' || {year} ELSE {year} END)"
+    month = f"list_position({months}, upper(regexp_extract({t}, '{named}', 2)))"
+    return f"""(CASE
+      WHEN {col} IS NULL THEN NULL
+      WHEN regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{1,2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?)?$')
+        THEN CAST(try_strptime(substring({t}, 1, 10), '%Y-%m-%d') AS DATE)
+      WHEN regexp_matches({t}, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)
+      WHEN regexp_matches({t}, '{named}') AND {month} > 0
+        THEN CAST(try_strptime({year4} || '-' || lpad(CAST({month} AS VARCHAR), 2, '0') || '-' || regexp_extract({t}, '{named}', 1), '%Y-%m-%d') AS DATE)
+      WHEN regexp_matches(substring({t}, 1, 10), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN CAST(try_strptime(substring({t}, 1, 10), '%Y-%m-%d') AS DATE)
+      WHEN regexp_matches(substring({t}, 1, 10), '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') THEN CAST(try_strptime(substring({t}, 1, 10), '%d/%m/%Y') AS DATE)
+    END)"""
+
+
+DUMP_DATES_SQL = f"""
+SELECT NUM_OPER, coalesce(HOR_ATULZ, dat_atulz) AS upd_raw, {_duck_date("coalesce(HOR_ATULZ, dat_atulz)")} AS upd_date,
+       DAT_PROCM, {_duck_date("DAT_PROCM")} AS procm_date
+FROM reneg_dump
+"""
+
+_RECENT_WHERE = (
+    "TRY_CAST(trim(IND_RENEG) AS DOUBLE) > 1 AND TRY_CAST(trim(NUM_ORGNZ) AS DOUBLE) = 212 "
+    f"AND {_duck_date('coalesce(HOR_ATULZ, dat_atulz)')} > DATE '2026-06-15' - INTERVAL 65 DAY"
+)
+
+RECENT_RENEGOTIATIONS_SQL = f"""
+SELECT IND_DOCTO AS CliCd,
+       substring(trim(NUM_OPER), 1, 19) AS Contrt19,
+       strftime({_duck_date("DAT_PROCM")}, '%m') AS MES_MOVTO_ACORD,
+       lpad(trim(NUM_CONTR), 15, '0') AS NUM_OPER_RENEG_PCELD,
+       CAST(coalesce(TRY_CAST(trim(VAL_TOT_RENEG) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2))) AS VARCHAR) AS VAL_RENEG_OPER_CATAO,
+       '1' AS VerificaReneg,
+       IND_RENEG,
+       {_duck_date("coalesce(HOR_ATULZ, dat_atulz)")} AS upd_date
+FROM reneg_dump
+WHERE {_RECENT_WHERE}
+"""
+
+RENEGOTIATION_LOOKUP_SQL = f"""
+SELECT Contrt19, CliCd, MES_MOVTO_ACORD, NUM_OPER_RENEG_PCELD, VAL_RENEG_OPER_CATAO, VerificaReneg, IND_RENEG, upd_date
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY Contrt19
+    ORDER BY upd_date DESC NULLS LAST, NUM_OPER_RENEG_PCELD DESC NULLS LAST, CliCd DESC NULLS LAST,
+             VAL_RENEG_OPER_CATAO DESC NULLS LAST, MES_MOVTO_ACORD DESC NULLS LAST, IND_RENEG DESC NULLS LAST) AS rn
+  FROM ({RECENT_RENEGOTIATIONS_SQL}) WHERE Contrt19 IS NOT NULL
+) WHERE rn = 1
+"""
+
+RENEG_DUMP_HEALTH_SQL = f"""
+SELECT count(*) AS raw_rows,
+       count(*) FILTER (WHERE coalesce({_RECENT_WHERE}, false)) AS valid_rows,
+       count(*) FILTER (WHERE {_duck_date("coalesce(HOR_ATULZ, dat_atulz)")} IS NULL) AS unparsed_dates,
+       count(*) FILTER (WHERE coalesce({_RECENT_WHERE}, false)) = 0 AS warn
+FROM reneg_dump
+"""

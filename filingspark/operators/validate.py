@@ -300,3 +300,14 @@ def validation_report(d: Deliveries, account_records: DataFrame) -> DataFrame:
         status.alias("status"),
         F.coalesce(F.col("examples"), F.array().cast("array<struct<rank:int,Cd:string,detail:string>>")).alias("examples"),
     )
+
+
+# DuckDB statement stating the completeness check over delivery_lines.
+CHECK_COMPLETE_SQL = r"""
+SELECT file_name, detail FROM (
+  SELECT file_name, regexp_replace(arg_max(line, line_no), '^\s+', '') AS detail
+  FROM delivery_lines
+  WHERE NOT regexp_matches(line, '^\s*$')
+  GROUP BY file_name
+) WHERE NOT contains(detail, '</Doc3040>')
+"""
