@@ -12,12 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from filingspark import config, layout
 from filingspark.operators.accounts import is_blocked_record
 from filingspark.operators.joins import broadcast_if_small
-from filingspark.sources.xml_lines import CORRUPT, XmlLinesDocument, parse_xml
+from filingspark.sources.xml_lines import XmlLinesDocument
 
 RULES = {
     "S81": "fail",
@@ -50,14 +49,8 @@ class Deliveries:
     @cached_property
     def clients(self) -> DataFrame:
         """Client start tags (Cd when the tag itself is readable)."""
-        body = F.substring_index(F.col("text"), f"</{layout.ROOT_TAG}>", 1)
-        schema = T.StructType([T.StructField("_Cd", T.StringType())])
-        p1 = parse_xml(body, schema)
-        p2 = parse_xml(F.concat(body, F.lit(f"</{layout.RECORD_TAG}>")), schema)
         return self.doc.units.where(F.col("kind") == "R").select(
-            "file_name",
-            F.col("cli_seq").cast("int").alias("cli_seq"),
-            F.when(p1[CORRUPT].isNull(), p1["_Cd"]).otherwise(p2["_Cd"]).alias("Cd"),
+            "file_name", "cli_seq", F.when(F.col("rec.tag_ok"), F.col("rec.attrs._Cd")).alias("Cd")
         )
 
     @cached_property

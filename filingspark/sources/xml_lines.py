@@ -75,6 +75,29 @@ def choose_block_size(lines: DataFrame) -> int:
     return int(min(max(total // target + 1, _MIN_BLOCK), _MAX_BLOCK))
 
 
+def block_offsets(lines: DataFrame, block: int, record_tag: str, child_tag: str) -> DataFrame:
+    """Record and child starts before each block of every file (one row per block).
+
+    A light pass: per line only two regex counts, combined by a partial
+    aggregate; the per-file running sum runs over the tiny block table.
+    """
+    counts = lines.select(
+        "file_name",
+        F.floor(F.col("line_no") / F.lit(block)).alias("block"),
+        F.regexp_count(F.col("line"), F.lit(rf"<{record_tag}(?:[\s/>]|$)")).alias("nr"),
+        F.regexp_count(F.col("line"), F.lit(rf"<{child_tag}(?:[\s/>]|$)")).alias("nc"),
+    )
+    totals = counts.groupBy("file_name", "block").agg(F.sum("nr").alias("n_cli"), F.sum("nc").alias("n_op"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
+        "file_name",
+        "block",
+        (F.col("n_cli") + F.col("n_op")).alias("n_units"),
+        F.coalesce(F.sum("n_cli").over(before), F.lit(0)).alias("off_cli"),
+        F.coalesce(F.sum("n_op").over(before), F.lit(0)).alias("off_op"),
+    )
+
+
 def split_units(
     lines: DataFrame,
     record_tag: str = layout.RECORD_TAG,
@@ -129,18 +152,7 @@ def split_units(
         ).alias("text"),
     )
 
-    totals = partial.groupBy("file_name", "block").agg(
-        F.max("local_cli").alias("n_cli"), F.max("local_op").alias("n_op")
-    )
-    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "file_name",
-        "block",
-        (F.col("n_cli") + F.col("n_op")).alias("n_units"),
-        F.coalesce(F.sum("n_cli").over(before), F.lit(0)).alias("off_cli"),
-        F.coalesce(F.sum("n_op").over(before), F.lit(0)).alias("off_op"),
-    )
-
+    offsets = block_offsets(lines, block, record_tag, child_tag)
     numbered = partial.join(offsets, ["file_name", "block"]).select(
         "file_name",
         "block",
@@ -178,11 +190,11 @@ def _cut_root_end(text: Column, root_tag: str) -> Column:
 
 
 class XmlLinesDocument:
-    """Lazy views over documents stored as lines: headers, records, operations.
+    """Views over documents stored as lines: headers, records, operations.
 
-    ``lines`` needs columns ``file_name``, ``line_no`` and ``line``.  Nothing
-    runs until an action; views share the unit split, so one plan parses the
-    text once.
+    ``lines`` needs columns ``file_name``, ``line_no`` and ``line``.  The first
+    view used cuts and parses every unit once and writes the result under the
+    session's checkpoint folder (``materialize``); all views read that table.
     """
 
     def __init__(
@@ -195,8 +207,10 @@ class XmlLinesDocument:
         record_schema: T.StructType | None = None,
         child_schema: T.StructType | None = None,
         lines_per_block: int | None = None,
+        materialize: bool = True,
     ):
         self.lines = lines.select("file_name", "line_no", "line")
+        self.materialize = materialize
         self.root_tag = root_tag
         self.record_tag = record_tag
         self.child_tag = child_tag
@@ -206,81 +220,115 @@ class XmlLinesDocument:
         self.lines_per_block = lines_per_block
 
     @cached_property
-    def units(self) -> DataFrame:
+    def raw_units(self) -> DataFrame:
+        """Units as cut from the lines (lazy, not parsed)."""
         return split_units(self.lines, self.record_tag, self.child_tag, self.lines_per_block)
 
-    # -- headers -----------------------------------------------------------
     @cached_property
-    def headers(self) -> DataFrame:
-        """One row per file: the root element's attributes (NULL when unreadable)."""
+    def units(self) -> DataFrame:
+        """Every unit parsed once, written to the work folder and read back.
+
+        Columns: file_name, unit_seq, kind, cli_seq, op_seq, text, ``head``
+        (root attributes, prolog unit only), ``rec`` (record start tag) and
+        ``child`` (parsed child element).  Later views read this table with
+        only the columns they need, so the text is cut and parsed once.
+        """
+        body = _cut_root_end(F.col("text"), self.root_tag)
         tag = F.regexp_extract(F.col("text"), f"({start_tag_pattern(self.root_tag)})", 1)
-        closed = (
+        root_closed = (
             F.when(tag == "", F.lit(None).cast("string"))
             .when(F.endswith(tag, F.lit("/>")), tag)
             .otherwise(F.concat(tag.substr(F.lit(1), F.length(tag) - 1), F.lit("/>")))
         )
-        parsed = (
-            self.units.where(F.col("unit_seq") == 0)
-            .select("file_name", parse_xml(closed, self.root_schema).alias("h"))
+        closes = body.rlike(rf"</{self.record_tag}>\s*$")
+        inner = F.regexp_replace(body, rf"</{self.record_tag}>\s*$", "")
+        wrapped = T.StructType([T.StructField(self.child_tag, self.child_schema)])
+        is_r = F.col("kind") == "R"
+        is_c = (F.col("kind") == "C") & (F.col("cli_seq") > 0)
+        first = self.raw_units.select(
+            "file_name",
+            "unit_seq",
+            "kind",
+            F.col("cli_seq").cast("int").alias("cli_seq"),
+            "op_seq",
+            "text",
+            F.when(F.col("unit_seq") == 0, parse_xml(root_closed, self.root_schema)).alias("h"),
+            F.when(is_r, parse_xml(body, self.record_schema)).alias("p1"),
+            F.when(is_r, parse_xml(F.concat(body, F.lit(f"</{self.record_tag}>")), self.record_schema)).alias("p2"),
+            F.when(is_c, parse_xml(F.concat(F.lit("<U>"), inner, F.lit("</U>")), wrapped)).alias("p"),
+            F.when(is_c, closes).alias("closes"),
         )
-        ok = F.col(f"h.{CORRUPT}").isNull()
-        return parsed.select(
+        root_names = [f.name for f in self.root_schema.fields]
+        head_ok = F.col(f"h.{CORRUPT}").isNull()
+        complete = F.col(f"p1.{CORRUPT}").isNull()
+        parsed = first.select(
             "file_name",
-            *[F.when(ok, F.col(f"h._{a}")).alias(a) for a in (f.name[1:] for f in self.root_schema.fields)],
+            "unit_seq",
+            "kind",
+            "cli_seq",
+            "op_seq",
+            "text",
+            F.when(
+                F.col("unit_seq") == 0,
+                F.struct(*[F.when(head_ok, F.col(f"h.{n}")).alias(n) for n in root_names]),
+            ).alias("head"),
+            F.when(
+                is_r,
+                F.struct(
+                    complete.alias("complete"),
+                    (complete | F.col(f"p2.{CORRUPT}").isNull()).alias("tag_ok"),
+                    F.when(complete, F.col("p1")).otherwise(F.col("p2")).alias("attrs"),
+                ),
+            ).alias("rec"),
+            F.when(
+                is_c,
+                F.struct(
+                    F.col("closes").alias("closes"),
+                    F.col(f"p.{CORRUPT}").isNull().alias("ok"),
+                    F.col(f"p.{self.child_tag}").alias("op"),
+                ),
+            ).alias("child"),
+        )
+        if not self.materialize:
+            return parsed
+        from filingspark.plans.lineage import new_work_dir
+
+        path = new_work_dir(self.lines.sparkSession, "units")
+        parsed.write.mode("overwrite").parquet(path)
+        return self.lines.sparkSession.read.schema(parsed.schema).parquet(path)
+
+    # -- headers -----------------------------------------------------------
+    @cached_property
+    def headers(self) -> DataFrame:
+        """One row per file: the root element's attributes (NULL when unreadable)."""
+        names = [f.name[1:] for f in self.root_schema.fields]
+        return self.units.where(F.col("unit_seq") == 0).select(
+            "file_name", *[F.col(f"head._{n}").alias(n) for n in names]
         )
 
     # -- records -----------------------------------------------------------
     @cached_property
     def _record_units(self) -> DataFrame:
-        body = _cut_root_end(F.col("text"), self.root_tag)
-        as_is = parse_xml(body, self.record_schema)
-        closed = parse_xml(F.concat(body, F.lit(f"</{self.record_tag}>")), self.record_schema)
-        return (
-            self.units.where(F.col("kind") == "R")
-            .select(
-                "file_name",
-                F.col("cli_seq").cast("int").alias("cli_seq"),
-                F.col("op_seq").alias("op_base"),
-                as_is.alias("p1"),
-                closed.alias("p2"),
-            )
-            .select(
-                "file_name",
-                "cli_seq",
-                "op_base",
-                F.col(f"p1.{CORRUPT}").isNull().alias("complete"),
-                (F.col(f"p1.{CORRUPT}").isNull() | F.col(f"p2.{CORRUPT}").isNull()).alias("tag_ok"),
-                F.when(F.col(f"p1.{CORRUPT}").isNull(), F.col("p1")).otherwise(F.col("p2")).alias("attrs"),
-            )
+        return self.units.where(F.col("kind") == "R").select(
+            "file_name",
+            "cli_seq",
+            F.col("op_seq").alias("op_base"),
+            F.col("rec.complete").alias("complete"),
+            F.col("rec.tag_ok").alias("tag_ok"),
+            F.col("rec.attrs").alias("attrs"),
         )
 
     @cached_property
     def child_units(self) -> DataFrame:
         """One row per child unit: ``file_name, cli_seq, op_seq, ok, closes, op`` (parsed) and ``text``."""
-        body = _cut_root_end(F.col("text"), self.root_tag)
-        closes = body.rlike(rf"</{self.record_tag}>\s*$")
-        inner = F.regexp_replace(body, rf"</{self.record_tag}>\s*$", "")
-        wrapped_schema = T.StructType([T.StructField(self.child_tag, self.child_schema)])
-        parsed = parse_xml(F.concat(F.lit("<U>"), inner, F.lit("</U>")), wrapped_schema)
-        return (
-            self.units.where((F.col("kind") == "C") & (F.col("cli_seq") > 0))
-            .select(
-                "file_name",
-                F.col("cli_seq").cast("int").alias("cli_seq"),
-                "op_seq",
-                "text",
-                closes.alias("closes"),
-                parsed.alias("p"),
-            )
-            .select(
-                "file_name",
-                "cli_seq",
-                "op_seq",
-                "text",
-                "closes",
-                F.col(f"p.{CORRUPT}").isNull().alias("ok"),
-                F.col(f"p.{self.child_tag}").alias("op"),
-            )
+        return self.units.where((F.col("kind") == "C") & (F.col("cli_seq") > 0)).select(
+            "file_name",
+            "cli_seq",
+            "op_seq",
+            "text",
+            F.col("child.closes").alias("closes"),
+            F.col("child.ok").alias("ok"),
+            F.col("child.op").alias("op"),
         )
 
     @cached_property
