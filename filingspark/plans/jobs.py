@@ -627,3 +627,16 @@ def reconcile_runs(spark: SparkSession, folder: str) -> DataFrame:
     from filingspark.operators import reconcile
 
     return reconcile.run_against_deliveries(spark, folder)
+
+
+def summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, the modality totals in the report's three sections
+    (TOTAL FIS, TOTAL RUNON, TOTAL RUNOFF), in report order."""
+    from filingspark.plans.monthly import SUMMARY_SECTIONS
+
+    result = modality_totals(spark, folder)
+    order = F.create_map(*[x for i, k in enumerate(SUMMARY_SECTIONS) for x in (F.lit(k), F.lit(i))])
+    section = F.coalesce(*[F.when(F.col("dataset") == k, F.lit(v)) for k, v in SUMMARY_SECTIONS.items()])
+    return result.select(
+        "dt_data", section.alias("section"), F.element_at(order, F.col("dataset")).alias("_o"), "MODALIDADE", *layout.MEASURES
+    ).orderBy(F.col("dt_data").asc_nulls_first(), "_o", F.col("MODALIDADE").asc_nulls_first()).drop("_o")
