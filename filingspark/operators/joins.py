@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (estimated bytes) that is broadcast by hint.
+# Largest lookup (estimated bytes) that is broadcast by hint; the session
+# setting filingspark.broadcastLimitBytes overrides it.
 BROADCAST_LIMIT = 64 * 1024 * 1024
+_LIMIT_SETTING = "filingspark.broadcastLimitBytes"
+
+
+def broadcast_limit(spark) -> int:
+    return int(spark.conf.get(_LIMIT_SETTING, str(BROADCAST_LIMIT)))
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -21,18 +27,67 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast when the estimated size of ``df`` is at most ``limit`` bytes."""
-    try:
-        size = estimated_bytes(df)
-    except Exception:  # estimate unavailable (e.g. remote session): let the planner decide
+    size = estimated_bytes_or_none(df)
+    if size is None:
         return df
-    return F.broadcast(df) if size <= limit else df
+    return F.broadcast(df) if size <= (broadcast_limit(df.sparkSession) if limit is None else limit) else df
+
+
+# Rows per key above which a key counts as hot; at most (rows / HOT_KEY_ROWS)
+# keys can be hot, which bounds the broadcast hot-key list.
+HOT_KEY_ROWS = 1_000_000
+_HOT_SETTING = "filingspark.hotKeyRows"
+
+
+def hot_key_rows(spark) -> int:
+    return int(spark.conf.get(_HOT_SETTING, str(HOT_KEY_ROWS)))
+
+
+def join_unique(facts: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``facts`` to ``lookup`` (at most one row per key) without letting
+    a hot key overload one task.
+
+    A lookup small enough is broadcast.  Otherwise the keys of ``facts`` with
+    more than ``filingspark.hotKeyRows`` rows (a bounded list: at most rows /
+    threshold keys, counted by a partial aggregate) are split off: their fact
+    rows join a broadcast of just their lookup rows where they lie, and all
+    other rows take the ordinary shuffle join.
+    """
+    cols = [on] if isinstance(on, str) else list(on)
+    size = estimated_bytes_or_none(lookup)
+    if size is not None and size <= broadcast_limit(facts.sparkSession):
+        return facts.join(F.broadcast(lookup), cols, how)
+    threshold = hot_key_rows(facts.sparkSession)
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    hot = (
+        facts.select(*cols)
+        .where(present)
+        .groupBy(*cols)
+        .count()
+        .where(F.col("count") > threshold)
+        .select(*cols)
+    )
+    hot_b = F.broadcast(hot)
+    hot_lookup = F.broadcast(lookup.join(hot_b, cols, "left_semi"))
+    hot_rows = facts.join(hot_b, cols, "left_semi").join(hot_lookup, cols, how)
+    cold_rows = facts.join(hot_b, cols, "left_anti").join(lookup, cols, how)
+    return hot_rows.unionByName(cold_rows)
+
+
+def estimated_bytes_or_none(df: DataFrame) -> int | None:
+    try:
+        return estimated_bytes(df)
+    except Exception:  # estimate unavailable (e.g. remote session)
+        return None
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join ``facts`` to a lookup that has at most one row per key."""
-    return facts.join(broadcast_if_small(lookup), on, how)
+    """Join ``facts`` to a lookup that has at most one row per key (see :func:`join_unique`)."""
+    return join_unique(facts, lookup, on, how)
 
 
 def keys_present(keys: DataFrame, facts_keys: DataFrame, on) -> DataFrame:

@@ -371,13 +371,19 @@ class XmlLinesDocument:
 
         Columns: ``file_name, cli_seq, op_pos``, the record attributes and
         ``op`` (the parsed child struct).  The join to records is on the record
-        key; a hot record is split across tasks by adaptive skew-join handling,
-        and the record side is one row per key.
+        key and the record side is one row per key; a record with very many
+        children is split off and joined to a broadcast of its own row (see
+        ``join_unique``), so it never lands in one task.
         """
         attr_names = [f.name[1:] for f in self.record_schema.fields]
         good = self.records.where(~F.col("malformed")).select("file_name", "cli_seq", "op_base", "op_count", *attr_names)
-        with_children = self.child_units.select("file_name", "cli_seq", "op_seq", "op").join(
-            good.where(F.col("op_count") > 0).drop("op_count"), ["file_name", "cli_seq"]
+        from filingspark.operators.joins import join_unique
+
+        with_children = join_unique(
+            self.child_units.select("file_name", "cli_seq", "op_seq", "op"),
+            good.where(F.col("op_count") > 0).drop("op_count"),
+            ["file_name", "cli_seq"],
+            "inner",
         ).select(
             "file_name",
             "cli_seq",

@@ -102,3 +102,25 @@ def test_hand_made_document_edge_cases(spark):
         bad = doc.malformed.collect()
         assert [(b.cli_seq, b.raw) for b in bad] == [(3, '<Cli Cd="3" Tp="1 CongEcon="x">\n  <Op IPOC="C"/>\n </Cli>\n ')]
         assert doc.headers.first().CNPJ == "1&2"
+
+
+def test_hot_record_path_gives_same_operations(spark, small):
+    spark.conf.set("filingspark.broadcastLimitBytes", "0")
+    spark.conf.set("filingspark.hotKeyRows", "20")
+    try:
+        lines = tables.read_lines(spark, small, tables.FILING_LINES)
+        doc = XmlLinesDocument(lines)
+        ops = doc.operations
+        plan = ops._jdf.queryExecution().executedPlan().toString()
+        got = sorted(
+            (r.file_name, r.cli_seq, -1 if r.op_pos is None else r.op_pos, r.Cd or "")
+            for r in ops.select("file_name", "cli_seq", "op_pos", "Cd").collect()
+        )
+    finally:
+        spark.conf.unset("filingspark.broadcastLimitBytes")
+        spark.conf.unset("filingspark.hotKeyRows")
+    want = sorted(
+        (w["file_name"], w["cli_seq"], -1 if w["op_pos"] is None else w["op_pos"], w["Cd"] or "") for w in brute.operations(small)
+    )
+    assert got == want
+    assert "BroadcastHashJoin" in plan
