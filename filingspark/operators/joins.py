@@ -47,35 +47,41 @@ def hot_key_rows(spark) -> int:
 
 def join_unique(facts: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
     """Join ``facts`` to ``lookup`` (at most one row per key) without letting
-    a hot key overload one task.
-
-    A lookup small enough is broadcast.  Otherwise the keys of ``facts`` with
-    more than ``filingspark.hotKeyRows`` rows (a bounded list: at most rows /
-    threshold keys, counted by a partial aggregate) are split off: their fact
-    rows join a broadcast of just their lookup rows where they lie, and all
-    other rows take the ordinary shuffle join.
+    a hot key, or a flood of NULL keys, overload one task.  ``facts`` is read
+    more than once, so it should be a stored table (a scan), not a long plan.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.  Rows with a
+    NULL key can match nothing, so they bypass the join.  A lookup small
+    enough is broadcast.  Otherwise the keys of ``facts`` with more than
+    ``filingspark.hotKeyRows`` rows (a bounded list: at most rows / threshold
+    keys, counted by a partial aggregate) are split off: their fact rows join
+    a broadcast of just their lookup rows where they lie, and all other rows
+    take the ordinary shuffle join.
     """
     cols = [on] if isinstance(on, str) else list(on)
-    size = estimated_bytes_or_none(lookup)
-    if size is not None and size <= broadcast_limit(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), cols, how)
-    threshold = hot_key_rows(facts.sparkSession)
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    hot = (
-        facts.select(*cols)
-        .where(present)
-        .groupBy(*cols)
-        .count()
-        .where(F.col("count") > threshold)
-        .select(*cols)
-    )
-    hot_b = F.broadcast(hot)
-    hot_lookup = F.broadcast(lookup.join(hot_b, cols, "left_semi"))
-    hot_rows = facts.join(hot_b, cols, "left_semi").join(hot_lookup, cols, how)
-    cold_rows = facts.join(hot_b, cols, "left_anti").join(lookup, cols, how)
-    return hot_rows.unionByName(cold_rows)
+    keyed = facts.where(present)
+    size = estimated_bytes_or_none(lookup)
+    if size is not None and size <= broadcast_limit(facts.sparkSession):
+        joined = keyed.join(F.broadcast(lookup), cols, how)
+    else:
+        threshold = hot_key_rows(facts.sparkSession)
+        hot = keyed.select(*cols).groupBy(*cols).count().where(F.col("count") > threshold).select(*cols)
+        hot_b = F.broadcast(hot)
+        hot_lookup = F.broadcast(lookup.join(hot_b, cols, "left_semi"))
+        hot_rows = keyed.join(hot_b, cols, "left_semi").join(hot_lookup, cols, how)
+        cold_rows = keyed.join(hot_b, cols, "left_anti").join(lookup, cols, how)
+        joined = hot_rows.unionByName(cold_rows)
+    if how in ("inner", "left_semi"):
+        return joined
+    unkeyed = facts.where(~present | present.isNull())
+    if how == "left":
+        extra = [f for f in lookup.schema.fields if f.name not in cols]
+        unkeyed = unkeyed.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+        return joined.unionByName(unkeyed.select(*joined.columns))
+    return joined.unionByName(unkeyed)
 
 
 def estimated_bytes_or_none(df: DataFrame) -> int | None:
@@ -86,23 +92,32 @@ def estimated_bytes_or_none(df: DataFrame) -> int | None:
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
-    """Join ``facts`` to a lookup that has at most one row per key (see :func:`join_unique`)."""
-    return join_unique(facts, lookup, on, how)
+    """Join ``facts`` (any plan) to a lookup with at most one row per key.
+
+    The lookup is broadcast when its estimated size is under the limit;
+    otherwise this is a plain shuffle join, and adaptive execution splits a
+    skewed partition (a hot key, or many NULL keys) at run time from the
+    shuffle statistics, without computing ``facts`` twice.  Use
+    :func:`join_unique` instead when ``facts`` is a stored table, where
+    reading it twice is cheap.
+    """
+    cols = [on] if isinstance(on, str) else list(on)
+    return facts.join(broadcast_if_small(lookup), cols, how)
 
 
 def keys_present(keys: DataFrame, facts_keys: DataFrame, on) -> DataFrame:
     """Rows of ``keys`` (small) whose key occurs in ``facts_keys`` (large).
 
-    The large side is semi-joined against the broadcast key set first, so it
-    is filtered where it lies; only matched distinct keys are shuffled.
+    The large side is reduced to its distinct keys first (a partial
+    aggregate, so a hot key is one row per task) and then matched.
     """
     cols = [on] if isinstance(on, str) else list(on)
-    matched = facts_keys.select(*cols).join(broadcast_if_small(keys.select(*cols).distinct()), cols, "left_semi").distinct()
+    matched = facts_keys.select(*cols).distinct().join(broadcast_if_small(keys.select(*cols).distinct()), cols, "left_semi")
     return keys.join(matched, cols, "left_semi")
 
 
 def keys_absent(keys: DataFrame, facts_keys: DataFrame, on) -> DataFrame:
     """Rows of ``keys`` (small) whose key never occurs in ``facts_keys`` (large)."""
     cols = [on] if isinstance(on, str) else list(on)
-    matched = facts_keys.select(*cols).join(broadcast_if_small(keys.select(*cols).distinct()), cols, "left_semi").distinct()
+    matched = facts_keys.select(*cols).distinct().join(broadcast_if_small(keys.select(*cols).distinct()), cols, "left_semi")
     return keys.join(matched, cols, "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from filingspark import layout
 from filingspark.functions.text import xml_attr, xml_escape
+from filingspark.operators.joins import join_unique
 from filingspark.sources.xml_lines import CORRUPT, XmlLinesDocument, parse_xml
 
 _TAG = r"<(/?)([A-Za-z_][\w.\-]*)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
@@ -79,7 +80,7 @@ def schema_drift(doc: XmlLinesDocument) -> DataFrame:
         body.alias("text"),
         F.when(F.col("kind") == "R", F.lit(doc.root_tag)).otherwise(F.lit(doc.record_tag)).alias("outer"),
     )
-    found = units.join(good, ["file_name", "cli_seq"], "left_semi").select(
+    found = join_unique(units, good, ["file_name", "cli_seq"], "left_semi").select(
         "file_name", F.explode(unit_findings(F.col("text"), F.col("outer"))).alias("f")
     )
     return found.groupBy("file_name", F.col("f.kind").alias("kind"), F.col("f.name").alias("name"), F.col("f.parent").alias("parent")).agg(
@@ -93,8 +94,11 @@ def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None
     wrapped = T.StructType([T.StructField(doc.child_tag, layout.operation_struct(repeated_stage=True, loss_attrs=loss_attrs))])
     body = F.regexp_replace(F.substring_index(F.col("text"), f"</{doc.root_tag}>", 1), rf"</{doc.record_tag}>\s*$", "")
     parsed = parse_xml(F.concat(F.lit("<U>"), body, F.lit("</U>")), wrapped)
-    ops = doc.child_units.select("file_name", "cli_seq", "op_seq", "text").join(
-        doc.records.where(~F.col("malformed")).select("file_name", "cli_seq", "op_base"), ["file_name", "cli_seq"]
+    ops = join_unique(
+        doc.child_units.select("file_name", "cli_seq", "op_seq", "text"),
+        doc.records.where(~F.col("malformed")).select("file_name", "cli_seq", "op_base"),
+        ["file_name", "cli_seq"],
+        "inner",
     )
     acct_tag = r"<ContInstFinRes4966\b.*?(?:/>|</ContInstFinRes4966>)"
     loss_tags = F.regexp_extract_all(F.regexp_extract(F.col("text"), acct_tag, 0), F.lit(rf"<{layout.LOSS_TAG}\b[^>]*>"), 0)
@@ -219,7 +223,7 @@ def xsd_check(doc: XmlLinesDocument, xsd_path: str) -> DataFrame:
     units = doc.units.where(F.col("kind").isNotNull() & (F.col("cli_seq") > 0)).select(
         "file_name", F.col("cli_seq").cast("int").alias("cli_seq"), "op_seq", "kind", "text"
     )
-    res = units.join(good, ["file_name", "cli_seq"]).select(
+    res = join_unique(units, good, ["file_name", "cli_seq"], "inner").select(
         "file_name",
         "cli_seq",
         F.when(F.col("kind") == "C", (F.col("op_seq") - F.col("op_base") - 1).cast("int")).alias("op_pos"),

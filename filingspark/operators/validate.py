@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filingspark import config, layout
 from filingspark.operators.accounts import is_blocked_record
-from filingspark.operators.joins import broadcast_if_small
+from filingspark.operators.joins import broadcast_if_small, join_unique, lookup_join
 from filingspark.sources.xml_lines import XmlLinesDocument
 
 RULES = {
@@ -59,7 +59,7 @@ class Deliveries:
         ops = self.doc.child_units.select(
             "file_name", "cli_seq", F.col("op_seq").cast("long").alias("op_seq"), "op", "text"
         )
-        return ops.join(self.clients, ["file_name", "cli_seq"], "left").withColumn(
+        return join_unique(ops, self.clients, ["file_name", "cli_seq"], "left").withColumn(
             "runoff_file", F.startswith(F.col("file_name"), F.lit("runoff"))
         )
 
@@ -181,8 +181,8 @@ def check_routing(d: Deliveries, runoff_accounts: DataFrame) -> DataFrame:
     ops = d.operations.select(
         "file_name", "op_seq", "Cd", F.col("op._Contrt").alias("Contrt"), "runoff_file"
     ).where(F.col("Contrt").isNotNull()).withColumn("acct", _account(F.col("Contrt")))
-    accounts = broadcast_if_small(runoff_accounts.select(F.col("account").alias("acct")).distinct().withColumn("in_set", F.lit(True)))
-    joined = ops.join(accounts, "acct", "left")
+    accounts = runoff_accounts.select(F.col("account").alias("acct")).distinct().withColumn("in_set", F.lit(True))
+    joined = lookup_join(ops, accounts, "acct", "left")
     in_set = F.coalesce(F.col("in_set"), F.lit(False))
     return joined.where((~F.col("runoff_file") & in_set) | (F.col("runoff_file") & ~in_set)).select(
         "file_name", "op_seq", "Cd", "Contrt", F.col("acct").alias("detail")
@@ -194,8 +194,8 @@ def check_exclusion(d: Deliveries, blocked_accounts: DataFrame) -> DataFrame:
     ops = d.operations.select(
         "file_name", "op_seq", "Cd", F.col("op._Contrt").alias("Contrt"), F.col("op._Mod").alias("Mod")
     ).where(F.col("Mod") == config.CARD_MODALITY).withColumn("acct", _account(F.col("Contrt")))
-    blocked = broadcast_if_small(blocked_accounts.select(F.col("account").alias("acct")).distinct())
-    return ops.join(blocked, "acct", "left_semi").select("file_name", "op_seq", "Cd", "Contrt", F.col("acct").alias("detail"))
+    blocked = blocked_accounts.select(F.col("account").alias("acct")).distinct()
+    return lookup_join(ops, blocked, "acct", "left_semi").select("file_name", "op_seq", "Cd", "Contrt", F.col("acct").alias("detail"))
 
 
 def check_complete(lines: DataFrame, root_tag: str = layout.ROOT_TAG) -> DataFrame:

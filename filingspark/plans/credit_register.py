@@ -25,7 +25,7 @@ from filingspark import config as cfg
 from filingspark import layout
 from filingspark.functions.text import account_key, contract_key, lenient_decimal, pad_keep_right
 from filingspark.operators import accounts, filing, ids, renegotiation, rules
-from filingspark.operators.joins import broadcast_if_small, lookup_join
+from filingspark.operators.joins import lookup_join
 from filingspark.sources import tables
 from filingspark.sources.xml_lines import XmlLinesDocument
 
@@ -139,15 +139,13 @@ class CreditRegister:
     def removed(self) -> DataFrame:
         """Operations on blocked (account, modality) pairs."""
         rows = self.base.withColumn("_mod_trim", F.trim(F.col("Mod")))
-        gone = rows.join(broadcast_if_small(self._blocked_pairs()), ["NUM_CTA_CATAO", "_mod_trim"], "left_semi")
+        gone = lookup_join(rows, self._blocked_pairs(), ["NUM_CTA_CATAO", "_mod_trim"], "left_semi")
         return gone.select(*OP_KEY, F.col("NUM_CTA_CATAO").alias("account"), "Mod")
 
     def surviving(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` not on a blocked pair (NULL keys always survive)."""
         rows = df.withColumn("_mod_trim", F.trim(F.col("Mod")))
-        return rows.join(broadcast_if_small(self._blocked_pairs()), ["NUM_CTA_CATAO", "_mod_trim"], "left_anti").drop(
-            "_mod_trim"
-        )
+        return lookup_join(rows, self._blocked_pairs(), ["NUM_CTA_CATAO", "_mod_trim"], "left_anti").drop("_mod_trim")
 
     @cached_property
     def matched(self) -> DataFrame:

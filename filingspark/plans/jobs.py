@@ -606,7 +606,7 @@ def date_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
     run = _run(spark, folder)
     path = new_work_dir(spark, "date_partition_overwrite")
-    records = run.doc.records.join(run.dates, "file_name")
+    records = filing.with_file_dates(run.doc.records, run.dates)
     first = records.select("dt_data", "file_name", "cli_seq", F.lit(1).alias("run"))
     write_partitioned(first, path, ["dt_data"])
     dated_files = run.dates.where(F.col("file_name").rlike(r"\d{8}")).select("file_name")
