@@ -53,14 +53,14 @@ def is_blocked_record() -> Column:
 def runoff_accounts(records: DataFrame, runoff_list: DataFrame) -> DataFrame:
     """One row per run-off account with its flag.
 
-    Account-file accounts flagged ``S`` get flag ``1``; list accounts are the
-    first non-NULL of CONTA, NUM_CTA_CATAO, trimmed and zero-padded to 19 (so
+    Account-file accounts flagged ``S`` get flag ``1``; list accounts (CONTA,
+    resolved from its aliases) are trimmed and zero-padded to 19 (so
     short keys of the two sources stay distinct) with FLAG defaulting to ``1``.
     Per account the flag is ``1`` if any source says so, else the smallest.
     """
     from_file = records.where(F.col("runoff_ind") == "S").select("account", F.lit("1").alias("flag"))
     from_list = runoff_list.select(
-        F.lpad(F.trim(F.coalesce(F.col("CONTA"), F.col("NUM_CTA_CATAO"))), 19, "0").alias("account"),
+        F.lpad(F.trim(F.col("CONTA")), 19, "0").alias("account"),
         F.coalesce(F.col("FLAG"), F.lit("1")).alias("flag"),
     )
     both = from_file.unionByName(from_list).where(F.col("account").isNotNull() & (F.col("account") != ""))
@@ -78,7 +78,7 @@ def listed_blocked_pairs(blocked_list: DataFrame) -> DataFrame:
     """(account, mod) pairs of the blocked list file; modality defaults to card credit."""
     return blocked_list.select(
         account_key(F.col("NUM_CTA_CATAO")).alias("account"),
-        F.trim(F.coalesce(F.col("MOD"), F.col("MOD_INT"), F.lit(config.CARD_MODALITY))).alias("mod"),
+        F.trim(F.coalesce(F.col("MOD"), F.lit(config.CARD_MODALITY))).alias("mod"),
     ).where(F.col("account").isNotNull() & (F.col("account") != ""))
 
 

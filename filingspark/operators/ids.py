@@ -15,12 +15,13 @@ from filingspark.plans.lineage import cut_lineage
 def remap_mappings(id_remap: DataFrame) -> DataFrame:
     """One mapping per source id: its smallest target.
 
-    Source is the first non-NULL of Cd, cpf_origem; target the first non-NULL
-    of CdTratado, cpf_destino; rows missing either are ignored.
+    Source is Cd and target CdTratado (each resolved from its aliases, such
+    as an older export's cpf_origem and cpf_destino); rows missing either are
+    ignored.
     """
     pairs = id_remap.select(
-        F.coalesce(F.col("Cd"), F.col("cpf_origem")).alias("source"),
-        F.coalesce(F.col("CdTratado"), F.col("cpf_destino")).alias("target"),
+        F.col("Cd").alias("source"),
+        F.col("CdTratado").alias("target"),
     ).where(F.col("source").isNotNull() & F.col("target").isNotNull())
     return pairs.groupBy("source").agg(F.min("target").alias("target"))
 
@@ -99,7 +100,7 @@ def exclusion_flags(ops: DataFrame, rules: DataFrame) -> DataFrame:
     filters and never multiplies rows (rules are reduced to distinct keys)."""
     r = rules.select(
         F.col("Cd").alias("rule_cd"),
-        contract_key(F.coalesce(F.col("Contrt19"), F.col("Contrt"))).alias("rule_contract"),
+        contract_key(F.col("Contrt19")).alias("rule_contract"),
     ).where(F.col("rule_cd").isNotNull())
     wildcard = r.where(F.col("rule_contract").isNull()).select(F.col("rule_cd").alias("Cd"), F.lit(1).alias("w")).distinct()
     exact = (

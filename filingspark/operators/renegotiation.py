@@ -28,7 +28,7 @@ LOOKUP_COLUMNS = [
 
 def dump_dates(dump: DataFrame) -> DataFrame:
     """Update and processing dates of each dump row, parsed from several formats."""
-    upd_raw = F.coalesce(F.col("HOR_ATULZ"), F.col("dat_atulz"))
+    upd_raw = F.col("HOR_ATULZ")
     return dump.select(
         "NUM_OPER",
         upd_raw.alias("upd_raw"),
@@ -39,7 +39,7 @@ def dump_dates(dump: DataFrame) -> DataFrame:
 
 
 def _recent_predicate(as_of: _dt.date):
-    upd = multi_format_date(F.coalesce(F.col("HOR_ATULZ"), F.col("dat_atulz")))
+    upd = multi_format_date(F.col("HOR_ATULZ"))
     return (
         (F.trim(F.col("IND_RENEG")).try_cast("double") > F.lit(float(config.RENEG_MIN_INDICATOR)))
         & (F.trim(F.col("NUM_ORGNZ")).try_cast("double") == F.lit(float(config.RENEG_ORG)))
@@ -53,7 +53,7 @@ def recent_renegotiations(dump: DataFrame, as_of: _dt.date = config.DEFAULT_AS_O
     Kept: indicator above 1, organisation 212 (read as numbers) and an update
     date later than ``as_of`` minus 65 days.  Duplicates are kept.
     """
-    upd = multi_format_date(F.coalesce(F.col("HOR_ATULZ"), F.col("dat_atulz")))
+    upd = multi_format_date(F.col("HOR_ATULZ"))
     procm = multi_format_date(F.col("DAT_PROCM"))
     amount = F.trim(F.col("VAL_TOT_RENEG")).try_cast("decimal(18,2)")
     return dump.where(_recent_predicate(as_of)).select(
@@ -100,7 +100,7 @@ def renegotiation_lookup(recent: DataFrame) -> DataFrame:
 
 def reneg_dump_health(dump: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Raw, valid and unparsed-date counts of the dump in one aggregate pass."""
-    upd = multi_format_date(F.coalesce(F.col("HOR_ATULZ"), F.col("dat_atulz")))
+    upd = multi_format_date(F.col("HOR_ATULZ"))
     return dump.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(F.coalesce(_recent_predicate(as_of), F.lit(False))).alias("valid_rows"),

@@ -27,6 +27,7 @@ from filingspark.functions.text import account_key, contract_key, lenient_decima
 from filingspark.operators import accounts, filing, ids, renegotiation, rules
 from filingspark.operators.joins import lookup_join
 from filingspark.sources import tables
+from filingspark.sources.lookups import read_lookup
 from filingspark.sources.xml_lines import XmlLinesDocument
 
 OP_KEY = filing.OP_KEY
@@ -61,7 +62,8 @@ class CreditRegister:
 
     # -- inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.folder, name)
+        """An optional lookup of the run folder, columns resolved by alias."""
+        return read_lookup(self.spark, self.folder, name)
 
     @cached_property
     def doc(self) -> XmlLinesDocument:

@@ -19,6 +19,7 @@ from filingspark.functions.text import lenient_decimal
 from filingspark.operators.joins import keys_absent, lookup_join
 from filingspark.plans.credit_register import FACT_COLUMNS, OP_KEY, CreditRegister
 from filingspark.sources import tables
+from filingspark.sources.lookups import read_lookup
 
 
 def _run(spark: SparkSession, folder: str, as_of: _dt.date = cfg.DEFAULT_AS_OF, **kw) -> CreditRegister:
@@ -104,7 +105,7 @@ def account_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed update and processing dates of the renegotiation dump."""
-    return renegotiation.dump_dates(tables.read_table(spark, folder, tables.RENEG_DUMP))
+    return renegotiation.dump_dates(read_lookup(spark, folder, tables.RENEG_DUMP))
 
 
 def recent_renegotiations(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +138,7 @@ def exclusion_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Exclusion flag of every operation (rules never filter)."""
     run = _run(spark, folder)
     return ids.exclusion_flags(
-        run.base.select(*OP_KEY, "Cd", "Contrt"), tables.read_table(spark, folder, tables.EXCLUSION_RULES)
+        run.base.select(*OP_KEY, "Cd", "Contrt"), read_lookup(spark, folder, tables.EXCLUSION_RULES)
     ).select(*OP_KEY, "cpf_deletar_contrato")
 
 
@@ -262,7 +263,7 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
         ("renegotiation", run.renegotiation_lookup.select("Contrt19"), "Contrt19"),
         (
             "exclusion",
-            tables.read_table(spark, folder, tables.EXCLUSION_RULES).select("Cd").where(F.col("Cd").isNotNull()).distinct(),
+            read_lookup(spark, folder, tables.EXCLUSION_RULES).select("Cd").where(F.col("Cd").isNotNull()).distinct(),
             "Cd",
         ),
     ]

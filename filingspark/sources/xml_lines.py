@@ -289,13 +289,7 @@ class XmlLinesDocument:
                 ),
             ).alias("child"),
         )
-        if not self.materialize:
-            return parsed
-        from filingspark.plans.lineage import new_work_dir
-
-        path = new_work_dir(self.lines.sparkSession, "units")
-        parsed.write.mode("overwrite").parquet(path)
-        return self.lines.sparkSession.read.schema(parsed.schema).parquet(path)
+        return self._stored(parsed, "units")
 
     # -- headers -----------------------------------------------------------
     @cached_property
@@ -355,7 +349,7 @@ class XmlLinesDocument:
             & (F.col("last_closes") == 1)
         )
         attr_names = [f.name[1:] for f in self.record_schema.fields]
-        return rec.select(
+        out = rec.select(
             "file_name",
             "cli_seq",
             *[F.when(well_formed, F.col(f"attrs._{a}")).alias(a) for a in attr_names],
@@ -363,6 +357,18 @@ class XmlLinesDocument:
             (~well_formed).alias("malformed"),
             "op_base",
         )
+        return self._stored(out, "records")
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to a fresh work folder and read it back (exact size
+        statistics for later joins, and no recomputation), when materializing."""
+        if not self.materialize:
+            return df
+        from filingspark.plans.lineage import new_work_dir
+
+        path = new_work_dir(self.lines.sparkSession, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.lines.sparkSession.read.schema(df.schema).parquet(path)
 
     @cached_property
     def operations(self) -> DataFrame:
