@@ -46,6 +46,7 @@ WORK_EXTRA = (
     + ["Ident", "Valor", "Perc", "Qtd", "Tp_3", "Ident_2", "PercGar", "VlrOrig", "VlrData", "DtReav"]
     + ["ClasAtFin", "EstInstFin", "VlrContBr4966", "TJE", "CartProvMin", "RendMes", "EstagioMotivo", "EstagioDtAlocacao"]
     + [f"raw_{m}" for m in layout.MEASURES]
+    + ["src_Cd_2"]
 )
 
 RENEG_FIELDS = ["VerificaReneg", "NUM_OPER_RENEG_PCELD", "VAL_RENEG_OPER_CATAO", "MES_MOVTO_ACORD"]

@@ -146,7 +146,11 @@ class MonthlyRun:
         return delivery_dates(normalized, self.register.dates)
 
     def audit_lines(self, normalized: DataFrame) -> DataFrame:
-        return audit_lines(self.register.audit, self.delivery_dates(normalized))
+        """Audit rows from the checkpoint: Cd and the Inf code as read, per renegotiated row."""
+        renegotiated = normalized.where(F.col("VerificaReneg") == "1").select(
+            "dt_data", "Cd", F.col("src_Cd_2").alias("Cd_2")
+        )
+        return audit_lines(renegotiated, self.delivery_dates(normalized))
 
     def write_audit(self, normalized: DataFrame) -> DataFrame:
         lines = self.audit_lines(normalized).withColumn("_h", F.when(F.col("is_header"), 0).otherwise(1))
