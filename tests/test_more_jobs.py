@@ -161,3 +161,31 @@ def test_blocks_dates_headers_audit(spark, small):
     assert all(r.line == "Cd;CD_2_alterado" for r in audit if r.is_header)
     reneg = [f for f in facts if f.VerificaReneg == "1"]
     assert len([r for r in audit if not r.is_header]) == len(reneg)
+
+
+def test_renegotiated_inf_and_funnel(spark, small):
+    lookup = brute.renegotiation_lookup(small)
+    got = {(r.file_name, r.cli_seq, r.op_pos): r for r in jobs.renegotiated_inf(spark, small).collect()}
+    surv = brute.surviving(small)
+    assert len(got) == len(surv)
+    matched = 0
+    for o in surv:
+        op = o["_op"]
+        ck = None if op is None else brute.contract_key(op.get("Contrt"))
+        hit = lookup.get(ck) if ck is not None else None
+        g = got[_key(o)]
+        assert g.IPOC == (None if op is None else op.get("IPOC"))
+        if hit:
+            matched += 1
+            assert (g.Ident, g.Valor, g.Qtd) == ("0299", hit["VAL_RENEG_OPER_CATAO"], "2")
+            assert g.Tp_2 == brute.first_non_null(op.findall("Inf"), "Tp")
+            assert g.Cd_2 is None or g.Cd_2.startswith("0951641902991")
+    funnel = {r.stage: r.rows for r in jobs.rule_funnel(spark, small).collect()}
+    recs = brute.records(small)
+    ops = brute.operations(small)
+    assert funnel["records"] == len(recs)
+    assert funnel["malformed"] == sum(r["malformed"] for r in recs)
+    assert funnel["operations"] == sum(o["op_pos"] is not None for o in ops)
+    assert funnel["blocked_removed"] == len(ops) - len(surv)
+    assert funnel["renegotiated"] == matched
+    assert funnel["runoff"] + funnel["primary"] == sum(o["op_pos"] is not None for o in surv)
