@@ -29,9 +29,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpoint_root_or_none(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder, or None when the session names none."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder.
+
+    Without a configured folder the plan is returned as it is (results are
+    the same; only the lineage stays long).
+    """
+    if checkpoint_root_or_none(df.sparkSession) is None:
+        return df
     return df.checkpoint(eager=True)
 
 

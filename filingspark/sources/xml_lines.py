@@ -362,10 +362,10 @@ class XmlLinesDocument:
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh work folder and read it back (exact size
         statistics for later joins, and no recomputation), when materializing."""
-        if not self.materialize:
-            return df
-        from filingspark.plans.lineage import new_work_dir
+        from filingspark.plans.lineage import checkpoint_root_or_none, new_work_dir
 
+        if not self.materialize or checkpoint_root_or_none(self.lines.sparkSession) is None:
+            return df
         path = new_work_dir(self.lines.sparkSession, name)
         df.write.mode("overwrite").parquet(path)
         return self.lines.sparkSession.read.schema(df.schema).parquet(path)
