@@ -103,12 +103,12 @@ def raw_measure_columns(op: str = "op") -> list[Column]:
         F.coalesce(F.col(f"{op}._VlrContBr"), F.col(f"{op}.ContInstFinRes4966._VlrContBr")).alias("VlrContBr"),
     ]
     inf = F.col(f"{op}.Inf")
-
-    def code_is(code: str):
-        return lambda x: F.trim(x["_Cd"]) == F.lit(code)
-
+    # trimmed codes of the Inf list, computed once; a bucket takes the Valor
+    # at the first position whose code matches
+    codes = F.transform(inf, lambda x: F.trim(x["_Cd"]))
     for code in layout.BUCKET_CODES:
-        from_inf = F.get(F.filter(inf, code_is(code)), 0)["_Valor"]
+        pos = F.array_position(codes, F.lit(code)).cast("int")
+        from_inf = F.when(pos > 0, F.try_element_at(inf, pos)["_Valor"])
         cols.append(F.coalesce(F.col(f"{op}.Venc._v{code}"), from_inf).alias(f"v{code}"))
     return cols
 
