@@ -211,6 +211,7 @@ class XmlLinesDocument:
     ):
         self.lines = lines.select("file_name", "line_no", "line")
         self.materialize = materialize
+        self._work_paths: list[str] = []
         self.root_tag = root_tag
         self.record_tag = record_tag
         self.child_tag = child_tag
@@ -359,6 +360,16 @@ class XmlLinesDocument:
         )
         return self._stored(out, "records")
 
+    def release(self) -> None:
+        """Delete the work tables this reader wrote (only those); views read
+        from them must not be used afterwards."""
+        spark = self.lines.sparkSession
+        jvm = spark._jvm
+        for path in self._work_paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+        self._work_paths.clear()
+
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh work folder and read it back (exact size
         statistics for later joins, and no recomputation), when materializing."""
@@ -367,6 +378,7 @@ class XmlLinesDocument:
         if not self.materialize or checkpoint_root_or_none(self.lines.sparkSession) is None:
             return df
         path = new_work_dir(self.lines.sparkSession, name)
+        self._work_paths.append(path)
         df.write.mode("overwrite").parquet(path)
         return self.lines.sparkSession.read.schema(df.schema).parquet(path)
 
