@@ -119,8 +119,11 @@ def renegotiation_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reneg_dump_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw, valid and unparsed-date counts of the renegotiation dump."""
-    return _run(spark, folder).health()
+    """Raw, valid and unparsed-date counts of the renegotiation dump; logs a
+    warning when no row is valid (no operation could be renegotiated)."""
+    health = _run(spark, folder).health()
+    renegotiation.warn_if_empty(health.first())
+    return health
 
 
 def id_remap_join(spark: SparkSession, folder: str) -> DataFrame:

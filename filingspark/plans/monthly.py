@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from filingspark import config as cfg
 from filingspark import layout
-from filingspark.operators import render, rules, totals
+from filingspark.operators import render, renegotiation, rules, totals
 from filingspark.operators.joins import broadcast_if_small
 from filingspark.plans.credit_register import FACT_COLUMNS, CreditRegister
 from filingspark.sinks import writers
@@ -92,9 +92,7 @@ class MonthlyRun:
         path = self.out.normalized
         if not (self.resume and _done(path, self.spark)):
             writers.write_partitioned(work, path, ["dt_data"])
-            health = self.register.health().first()
-            if health is not None and health["warn"]:
-                log.warning("renegotiation dump has no valid row; no operation is renegotiated")
+            renegotiation.warn_if_empty(self.register.health().first())
         return self.spark.read.schema(work.schema).parquet(path).select(*work.columns)
 
     def facts(self) -> DataFrame:
@@ -111,11 +109,9 @@ class MonthlyRun:
     # -- branches from the checkpoint -----------------------------------------
     def ready(self, normalized: DataFrame) -> DataFrame:
         """Rows ready to render: primary rows stamped with prefix and CEP."""
-        stamped = normalized
-        cnpj8 = self.config.cnpj8_clean
         prim = F.col("portfolio") == cfg.PORTFOLIO_PRIMARY
-        ipoc, cep = rules.primary_rebrand_columns(cnpj8)
-        return stamped.withColumns(
+        ipoc, cep = rules.primary_rebrand_columns(self.config.cnpj8_clean)
+        return normalized.withColumns(
             {
                 "IPOC": F.when(prim, ipoc).otherwise(F.col("IPOC")),
                 "CEP": F.when(prim, cep).otherwise(F.col("CEP")),
