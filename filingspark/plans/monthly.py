@@ -11,7 +11,6 @@ partial files behind a failed or stopped job.
 
 from __future__ import annotations
 
-import logging
 import os
 from dataclasses import dataclass
 
@@ -25,8 +24,6 @@ from filingspark.operators.joins import broadcast_if_small
 from filingspark.plans.credit_register import FACT_COLUMNS, CreditRegister
 from filingspark.sinks import writers
 
-log = logging.getLogger(__name__)
-
 AUDIT_HEADER = "Cd;CD_2_alterado"
 SUMMARY_SECTIONS = {"FIS": "TOTAL FIS", "RUNON": "TOTAL RUNON", "RUNOFF": "TOTAL RUNOFF"}
 

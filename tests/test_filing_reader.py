@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from filingspark.plans import jobs
 from filingspark.sources.xml_lines import XmlLinesDocument

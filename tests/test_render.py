@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from filingspark import layout
 from filingspark.operators import render
-from filingspark.plans import jobs
 from filingspark.plans.monthly import MonthlyRun
 from filingspark.sources.xml_lines import XmlLinesDocument
 
