@@ -11,7 +11,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -68,44 +70,45 @@ class ByteTokens:
             return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
-class WordTokens:
+class WordTokens(dict):
     """A lower-case BPE file whose tokens end with words (white space is dropped).
 
-    Words are independent of each other, so each is encoded once and remembered.
+    Words are independent of each other, so each is encoded once and remembered:
+    the object maps the bytes of a word to those of its ids.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         with open(path, encoding="utf-8") as f:
             content = json.load(f)
-        special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        ranks = _ranks(content["model"], set(special), content["model"]["end_of_word_suffix"])
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = _ranks(content["model"], special, content["model"]["end_of_word_suffix"])
         self.library = Tokenizer.from_file(path)
-        # One pattern match per call: the pieces are cut here, each with its end mark.
-        self.merges = tiktoken.Encoding(os.path.basename(path), pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.merges = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = regex.compile(WORD_PATTERN).findall
-        self.rare = [b"\0", *(s.encode() for s in special)]
-        self.memo: dict[bytes, bytes] = {}
-
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if any(mark in word for mark in self.rare):
-            ids = self.library.encode(text, add_special_tokens=False).ids
+        self.ascii_pieces = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
+        self.rare = re.compile(b"|".join(map(re.escape, [b"\0", *map(str.encode, sorted(special))]))).search
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        if self.rare(word):
+            ids = self.library.encode(word.decode(), add_special_tokens=False).ids
         else:
-            text = unicodedata.normalize("NFC", text)
-            # Each character by itself: a capital sigma has another small form at a word's end.
-            text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
-            ids = [i for piece in self.pieces(text) for i in self.merges.encode_ordinary(piece + "\0")]
-        return np.array(ids, dtype="<u4").tobytes()
+            ids, merge = [], self.merges._encode_single_piece
+            for piece in self.ascii_pieces(word.lower()) if word.isascii() else self._unicode_pieces(word.decode()):
+                ids += merge(piece + b"\0")
+        found = self[word] = array("I", ids).tobytes()
+        return found
+
+    def _unicode_pieces(self, word: str) -> list[bytes]:
+        word = unicodedata.normalize("NFC", word)
+        # Each character by itself: a capital sigma has another small form at a word's end.
+        word = word.lower() if "Σ" not in word else "".join(map(str.lower, word))
+        return [piece.encode() for piece in self.pieces(word)]
 
     def encode(self, text: str) -> np.ndarray:
-        memo, found = self.memo, text.encode().split()
-        new = set(found).difference(memo)
-        if len(memo) + len(new) > MEMO_WORDS:
-            memo.clear()
-            new = set(found)
-        for word in new:
-            memo[word] = self._word(word)
-        return np.frombuffer(b"".join(map(memo.__getitem__, found)), dtype="<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.encode().split())), dtype="<u4")
 
 
 @functools.cache
