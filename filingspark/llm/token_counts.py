@@ -13,6 +13,7 @@ before it, so its count is that prefix's count plus one.
 from __future__ import annotations
 
 import functools
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,20 @@ from filingspark.llm.tokens import BYTE_PATTERN, MEMO_WORDS, ByteTokens
 STRETCH = r"\s*\S+|\s+"
 
 
-class PrefixCounts:
-    """Token counts of all prefixes of texts under one byte-level tokenizer file."""
+class PrefixCounts(dict):
+    """Token counts of all prefixes of texts under one byte-level tokenizer file.
+
+    The object remembers stretches: it maps each to its changes of the count.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokens = ByteTokens(path)
         self.longest = max(map(len, self.tokens.ranks))
         self.stretches = regex.compile(STRETCH).findall
         self.pieces = regex.compile(BYTE_PATTERN).findall
+        self.space = regex.compile(r"\s").match
         self.fits: dict[tuple[bytes, bytes], bool] = {}
-        self.memo: dict[str, bytes] = {}
 
     def _fit(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens stay apart when they stand side by side."""
@@ -63,22 +68,26 @@ class PrefixCounts:
                     break
         return counts[1:]
 
-    def _stretch(self, stretch: str) -> bytes:
-        """Changes of the count at each character of a stretch."""
+    def __missing__(self, stretch: str) -> bytes:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
         counts: list[int] = []
         before = 0
         for n, piece in enumerate(self.pieces(stretch)):
             raw = piece.encode()
             at = self._piece(raw)
-            ends = [k for k in range(len(raw)) if k + 1 == len(raw) or raw[k + 1] & 0xC0 != 0x80]
-            own = [before + at[k] for k in ends]
+            if len(raw) == len(piece):
+                own = [before + n_tokens for n_tokens in at]
+            else:  # counts at the last byte of each character
+                own = [before + at[k] for k in range(len(raw)) if k + 1 == len(raw) or raw[k + 1] & 0xC0 != 0x80]
             if len(piece) == 3 and piece[0] == "'" and piece in ("'re", "'ve", "'ll"):
                 own[1] = before + 2  # "'r" alone is an apostrophe and a letter
-            if n and piece[0].isspace():  # until the next character comes, it belongs to the white space before it
+            if n and self.space(piece):  # until the next character comes, it belongs to the white space before it
                 own[0] = self._piece(stretch[: len(counts) + 1].encode())[-1]
             counts += own
             before += at[-1]
-        return np.diff(np.array(counts, dtype=np.int64), prepend=0).astype("<i2").tobytes()
+        found = self[stretch] = array("h", map(int.__sub__, counts, [0, *counts])).tobytes()
+        return found
 
     def changes(self, text: str) -> np.ndarray:
         """For each character, by how much it changes the count of tokens."""
@@ -92,14 +101,7 @@ class PrefixCounts:
                 last = ""
             elif part:
                 found = self.stretches(part)
-                memo = self.memo
-                new = set(found).difference(memo)
-                if len(memo) + len(new) > MEMO_WORDS:
-                    memo.clear()
-                    new = set(found)
-                for stretch in new:
-                    memo[stretch] = self._stretch(stretch)
-                out.append(b"".join(map(memo.__getitem__, found)))
+                out.append(b"".join(map(self.__getitem__, found)))
                 last = found[-1]
         return np.frombuffer(b"".join(out), dtype="<i2")
 
