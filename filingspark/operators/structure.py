@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingspark import layout
-from filingspark.functions.text import xml_attr, xml_escape
+from filingspark.functions.text import attribute, decoded, encoded
 from filingspark.operators.joins import join_unique
 from filingspark.sources.xml_lines import CORRUPT, XmlLinesDocument, parse_xml
 
-_TAG = r"<(/?)([A-Za-z_][\w.\-]*)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
+_TAG = r"<(/?)([^\s<>/!?=\"']+)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
 _ATTR_NAME = r"([^\s=]+)\s*=\s*(?:\"[^\"]*\"|'[^']*')"
-_ATTR_PAIR = r"([^\s=]+)\s*=\s*\"([^\"]*)\""
+_ATTR_PAIR = r"([^\s=]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
 
 
 def _known_maps() -> tuple[Column, Column]:
@@ -110,14 +110,17 @@ def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None
         F.transform(
             loss_tags,
             lambda t: F.map_from_arrays(
-                F.regexp_extract_all(t, F.lit(_ATTR_PAIR), 1), F.regexp_extract_all(t, F.lit(_ATTR_PAIR), 2)
+                F.regexp_extract_all(t, F.lit(_ATTR_PAIR), 1),
+                F.zip_with(  # the value stands in one of two groups, by its quotes
+                    F.regexp_extract_all(t, F.lit(_ATTR_PAIR), 2), F.regexp_extract_all(t, F.lit(_ATTR_PAIR), 3), lambda a, b: decoded(F.concat(a, b))
+                ),
             ),
         ).alias("losses"),
     )
     stage_xml = F.array_join(
         F.transform(
             F.coalesce(F.col("acct.Estagio"), F.array()),
-            lambda s: F.concat(F.lit("\n   <Estagio"), xml_attr("Motivo", s["_Motivo"]), xml_attr("DtAlocacao", s["_DtAlocacao"]), F.lit("/>")),
+            lambda s: F.concat_ws("", F.lit("\n   <Estagio"), attribute("Motivo", s["_Motivo"]), attribute("DtAlocacao", s["_DtAlocacao"]), F.lit("/>")),
         ),
         "",
     )
@@ -128,7 +131,7 @@ def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None
                 F.lit(f"\n   <{layout.LOSS_TAG}"),
                 F.array_join(
                     F.transform(
-                        F.map_entries(m), lambda e: F.concat(F.lit(" "), e["key"], F.lit('="'), xml_escape(e["value"]), F.lit('"'))
+                        F.map_entries(m), lambda e: F.concat(F.lit(" "), e["key"], F.lit('="'), encoded(e["value"]), F.lit('"'))
                     ),
                     "",
                 ),
@@ -138,7 +141,7 @@ def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None
         "",
     )
     children = F.concat(stage_xml, loss_xml)
-    acct_attrs = F.concat(*[xml_attr(a, F.col(f"acct._{a}")) for a in layout.ACCOUNTING_ATTRS])
+    acct_attrs = F.concat_ws("", *[attribute(a, F.col(f"acct._{a}")) for a in layout.ACCOUNTING_ATTRS])
     rendered = F.when(
         F.col("acct").isNotNull(),
         F.concat(

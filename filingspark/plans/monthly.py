@@ -11,8 +11,10 @@ partial files behind a failed or stopped job.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,35 +64,52 @@ class Outputs:
         return self.path("final/documents")
 
 
-def _done(path: str, spark: SparkSession) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 class MonthlyRun:
     """Runs the register over ``folder`` into ``out_root``.
 
-    With ``resume`` a stage whose output already committed (``_SUCCESS``) is
-    read instead of recomputed, so a stopped run restarts where it stopped.
+    Several months can share ``out_root``: a run reads and replaces only its own
+    reporting dates.  With ``resume`` a stage that a run with the same inputs and
+    parameters finished is read instead of recomputed, so a stopped run restarts
+    where it stopped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, out_root: str, config: cfg.RunConfig | None = None, resume: bool = False):
         self.spark = spark
+        self.folder = folder
         self.register = CreditRegister(spark, folder, config)
         self.config = self.register.config
         self.out = Outputs(out_root)
         self.resume = resume
 
+    @cached_property
+    def dates(self) -> list[str]:
+        """The reporting dates of the run's files (a handful)."""
+        found = self.register.dates.select("dt_data").where("dt_data is not null").distinct().collect()
+        return sorted(str(r["dt_data"]) for r in found)
+
+    def _marker(self, stage: str) -> str:
+        """Folder that exists once a run with these inputs and parameters has finished the stage."""
+        identity = hashlib.sha256(repr((self.folder, self.config)).encode()).hexdigest()[:16]
+        return self.out.path(f"work/stages/{stage}-{identity}")
+
+    def _finished(self, stage: str) -> bool:
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self._marker(stage), "_SUCCESS"))
+        return self.resume and done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done)
+
+    def _finish(self, stage: str) -> None:
+        self.spark.range(1).select(F.lit(f"{self.folder} {self.config}").alias("run")).write.mode("overwrite").text(self._marker(stage))
+
     # -- entry point one ----------------------------------------------------
     def normalized(self) -> DataFrame:
         """Write (once) and read back the checkpointed fact table."""
         work = self.register.work_rows
         path = self.out.normalized
-        if not (self.resume and _done(path, self.spark)):
+        if not self._finished("normalized"):
             writers.write_partitioned(work, path, ["dt_data"])
             renegotiation.warn_if_empty(self.register.health().first())
-        return self.spark.read.schema(work.schema).parquet(path).select(*work.columns)
+            self._finish("normalized")
+        stored = self.spark.read.schema(work.schema).parquet(path).select(*work.columns)
+        return stored.where(F.col("dt_data").isin(self.dates))
 
     def facts(self) -> DataFrame:
         return self.normalized().select(*FACT_COLUMNS)
@@ -98,10 +117,11 @@ class MonthlyRun:
     def quarantine(self) -> DataFrame:
         """Malformed records written beside the facts."""
         path = self.out.quarantine
-        bad = self.register.doc.malformed
-        if not (self.resume and _done(path, self.spark)):
-            bad.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(bad.schema).parquet(path)
+        bad = self.register.doc.malformed.join(self.register.dates.select("file_name", "dt_data"), "file_name")
+        if not self._finished("quarantine"):
+            writers.replace_dates(bad, path, self.dates)
+            self._finish("quarantine")
+        return self.spark.read.schema(bad.schema).parquet(path).where(F.col("dt_data").isin(self.dates))
 
     # -- branches from the checkpoint -----------------------------------------
     def ready(self, normalized: DataFrame) -> DataFrame:
@@ -121,18 +141,18 @@ class MonthlyRun:
         ready = self.ready(normalized)
         paths = {
             "data_set": self.out.path("work/data_set"),
-            "ppbank": self.out.path("work/ppbank"),
+            "primary": self.out.path("work/primary"),
             "base_run_off": self.out.path("work/base_run_off"),
             "xml_ready": self.out.path("xml_ready"),
         }
-        writers.write_partitioned(facts.drop("portfolio"), paths["data_set"], ["dt_data"])
-        writers.write_partitioned(
-            facts.where(F.col("portfolio") == cfg.PORTFOLIO_PRIMARY).drop("portfolio"), paths["ppbank"], ["dt_data"]
+        writers.replace_dates(facts.drop("portfolio"), paths["data_set"], self.dates)
+        writers.replace_dates(
+            facts.where(F.col("portfolio") == cfg.PORTFOLIO_PRIMARY).drop("portfolio"), paths["primary"], self.dates
         )
-        writers.write_partitioned(
-            facts.where(F.col("portfolio") == cfg.PORTFOLIO_RUNOFF).drop("portfolio"), paths["base_run_off"], ["dt_data"]
+        writers.replace_dates(
+            facts.where(F.col("portfolio") == cfg.PORTFOLIO_RUNOFF).drop("portfolio"), paths["base_run_off"], self.dates
         )
-        writers.write_partitioned(ready, paths["xml_ready"], ["dt_data", "portfolio"])
+        writers.replace_dates(ready, paths["xml_ready"], self.dates, ["portfolio"])
         return paths
 
     def delivery_dates(self, normalized: DataFrame) -> DataFrame:
@@ -147,18 +167,19 @@ class MonthlyRun:
 
     def write_audit(self, normalized: DataFrame) -> DataFrame:
         lines = self.audit_lines(normalized).withColumn("_h", F.when(F.col("is_header"), 0).otherwise(1))
-        writers.write_documents(lines, self.out.audit, ["dt_data"], ["_h", "line"], text="line")
+        writers.write_documents(lines, self.out.audit, ["dt_data"], ["_h", "line"], text="line", one_file=True)
         return lines.drop("_h")
 
     def totals(self, normalized: DataFrame) -> DataFrame:
         rows = normalized.select("dt_data", "portfolio", "Mod", *layout.MEASURES)
         result = totals.modality_totals(rows)
-        writers.write_partitioned(result, self.out.totals, ["dt_data", "dataset"])
+        writers.replace_dates(result, self.out.totals, self.dates, ["dataset"])
         summary = result.select(
             F.coalesce(*[F.when(F.col("dataset") == k, F.lit(v)) for k, v in SUMMARY_SECTIONS.items()]).alias("section"),
             *result.columns,
         )
-        writers.write_partitioned(summary, self.out.summary, ["dt_data", "section"], fmt="csv", header="true")
+        as_read = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}  # labels may begin with a space
+        writers.replace_dates(summary, self.out.summary, self.dates, ["section"], fmt="csv", header="true", **as_read)
         return result
 
     # -- entry point two ------------------------------------------------------

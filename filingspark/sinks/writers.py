@@ -8,6 +8,7 @@ partitions it produces (dynamic partition overwrite) and never appends.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "par
     writer.save(path)
 
 
+def replace_dates(df: DataFrame, path: str, dates: list[str], keys: list[str] | None = None, fmt: str = "parquet", **options) -> None:
+    """Write the rows of ``dates`` in place of all that ``path`` held for them.
+
+    A date is replaced as a whole, so a rerun leaves no partition of ``keys`` below
+    it behind that it does not produce itself.  Other dates stay as they are.
+    """
+    for date in dates:
+        rows = df.where(F.col("dt_data") == date).drop("dt_data")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options).format(fmt)
+        (writer.partitionBy(*keys) if keys else writer).save(os.path.join(path, f"dt_data={date}"))
+
+
 def checkpoint_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Write ``df`` partitioned by ``keys`` and read it back with the same schema.
 
@@ -43,6 +56,7 @@ def write_documents(
     order: list[str],
     text: str = "text",
     partitions: int | None = None,
+    one_file: bool = False,
 ) -> None:
     """Write ordered text documents, one folder per value of ``doc_keys``.
 
@@ -51,11 +65,15 @@ def write_documents(
     documents; concatenating a document folder's part files in name order
     gives the document.  No document passes through a single task or the
     driver.  ``order`` columns must give a total order inside a document.
+    With ``one_file`` a document is one file, written by one task: for lists
+    that are small beside the data.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*doc_keys, *order]
-    ordered = rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in sort_cols]).sortWithinPartitions(
+    ranges = [F.col(c).asc_nulls_first() for c in sort_cols]
+    dealt = rows.repartition(n, *doc_keys) if one_file else rows.repartitionByRange(n, *ranges)
+    ordered = dealt.sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in sort_cols]
     )
     (

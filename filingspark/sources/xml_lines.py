@@ -67,6 +67,11 @@ def start_tag_pattern(tag: str) -> str:
     )
 
 
+# Not inside a comment: no comment end follows in the line before the next comment start.
+_OUTSIDE_COMMENT = r"(?!(?:(?!<!--).)*-->)"
+_END_COMMENTS = r"\s*(?:<!--(?:(?!-->)[\s\S])*-->\s*)*$"
+
+
 def choose_block_size(lines: DataFrame) -> int:
     """Lines per scan block: about four blocks per available core, within bounds."""
     spark = lines.sparkSession
@@ -84,8 +89,8 @@ def block_offsets(lines: DataFrame, block: int, record_tag: str, child_tag: str)
     counts = lines.select(
         "file_name",
         F.floor(F.col("line_no") / F.lit(block)).alias("block"),
-        F.regexp_count(F.col("line"), F.lit(rf"<{record_tag}(?:[\s/>]|$)")).alias("nr"),
-        F.regexp_count(F.col("line"), F.lit(rf"<{child_tag}(?:[\s/>]|$)")).alias("nc"),
+        F.regexp_count(F.col("line"), F.lit(rf"<{record_tag}(?:[\s/>]|$){_OUTSIDE_COMMENT}")).alias("nr"),
+        F.regexp_count(F.col("line"), F.lit(rf"<{child_tag}(?:[\s/>]|$){_OUTSIDE_COMMENT}")).alias("nc"),
     )
     totals = counts.groupBy("file_name", "block").agg(F.sum("nr").alias("n_cli"), F.sum("nc").alias("n_op"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -114,7 +119,7 @@ def split_units(
     break precedes every line after the first).
     """
     block = lines_per_block or choose_block_size(lines)
-    split_re = rf"(?=<(?:{record_tag}|{child_tag})(?:[\s/>]|$))"
+    split_re = rf"(?=<(?:{record_tag}|{child_tag})(?:[\s/>]|$){_OUTSIDE_COMMENT})"
     rec_prefix = f"<{record_tag}"
 
     pieces = lines.select(
@@ -241,8 +246,8 @@ class XmlLinesDocument:
             .when(F.endswith(tag, F.lit("/>")), tag)
             .otherwise(F.concat(tag.substr(F.lit(1), F.length(tag) - 1), F.lit("/>")))
         )
-        closes = body.rlike(rf"</{self.record_tag}>\s*$")
-        inner = F.regexp_replace(body, rf"</{self.record_tag}>\s*$", "")
+        closes = body.rlike(rf"</{self.record_tag}>{_END_COMMENTS}")
+        inner = F.regexp_replace(body, rf"</{self.record_tag}>{_END_COMMENTS}", "")
         wrapped = T.StructType([T.StructField(self.child_tag, self.child_schema)])
         is_r = F.col("kind") == "R"
         is_c = (F.col("kind") == "C") & (F.col("cli_seq") > 0)
