@@ -30,9 +30,9 @@ RULES = {
 EXAMPLES = 5
 
 # Any tag: closing slash, name, attributes (quote aware), self-closing slash.
-_TAG = r"<(/?)([A-Za-z_][\w.\-]*)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
+_TAG = r"<(/?)([^\s<>/!?=\"']+)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
 _VENC_TAG = r"<Venc((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*/?>"
-_BUCKET_ATTR = r"\sv(\d+)\s*=\s*\"([^\"]*)\""
+_BUCKET_ATTR = r"\sv\d+\s*=\s*([\"'])(.*?)\1"
 
 
 class Deliveries:
