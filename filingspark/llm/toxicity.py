@@ -14,6 +14,7 @@ numpy on a bounded sample of texts; scoring reads every whole text.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 
@@ -84,7 +85,7 @@ def _evidence(confirmed: _Texts, sample: _Texts) -> np.ndarray:
 def fit(texts: list[str], toxic: list[bool], prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fits a model to texts of which those marked ``toxic`` are confirmed and all
     together are the unlabelled sample, with a ``prior`` share of toxic ones."""
-    found = [distinct_words(t) for t in texts]
+    found = [set(map(sys.intern, distinct_words(t))) for t in texts]  # one copy of each word in memory
     counts = Counter(w for words in found for w in words)
     vocabulary = {w: n for n, w in enumerate(sorted(w for w, c in counts.items() if c >= LEAST_TEXTS))}
     rows = [np.array([vocabulary[w] for w in words if w in vocabulary], dtype=np.int64) for words in found]
@@ -122,8 +123,12 @@ def fit_toxicity(reviewed: DataFrame, prior: float | None = None, most_examples:
     ``most_examples`` distinct texts are used.  Without toxic rows every score is near 0.
     """
     texts = reviewed.select(whole_text(F.col("text")).alias("text"), F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("toxic"))
-    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample = distinct.orderBy(F.xxhash64("text"), "text").limit(most_examples).collect()
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    # Hashes are cut off before texts move: about a tenth more than needed is left, then the exact number.
+    slots = 1 << 20
+    wanted = min(slots, int(1.1 * slots * most_examples / max(reviewed.count(), 1)) + 1)
+    chosen = hashed.where(F.pmod("hash", F.lit(slots)) < wanted).groupBy("hash").agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    sample = sorted(chosen.collect(), key=lambda r: (r["hash"] % slots, r["hash"]))[:most_examples]
     share = sum(r["toxic"] for r in sample) / max(len(sample), 1)
     return fit([r["text"] for r in sample], [r["toxic"] for r in sample], min(max(prior or share, 1e-6), 0.999))
 
