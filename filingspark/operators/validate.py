@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingspark import config, layout
 from filingspark.operators.accounts import is_blocked_record
 from filingspark.operators.joins import broadcast_if_small, join_unique, lookup_join
+from filingspark.plans.lineage import cut_lineage
 from filingspark.sources.xml_lines import XmlLinesDocument
 
 RULES = {
@@ -246,8 +247,6 @@ def violations(d: Deliveries, account_records: DataFrame) -> DataFrame:
 def first_examples(violation_rows: DataFrame, k: int = EXAMPLES) -> DataFrame:
     """First ``k`` violations per (file, rule) by position (top-k per group;
     Spark keeps k rows per task before the shuffle)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("file_name", "rule").orderBy("pos1", "pos2", "detail")
     return (
         violation_rows.withColumn("rank", F.row_number().over(w))
@@ -256,14 +255,24 @@ def first_examples(violation_rows: DataFrame, k: int = EXAMPLES) -> DataFrame:
     )
 
 
+def sample_accounts(d: Deliveries, k: int = 3) -> DataFrame:
+    """Account keys of the first ``k`` operations with a contract, per file."""
+    first = Window.partitionBy("file_name").orderBy("op_seq")
+    named = d.operations.select("file_name", "op_seq", _account(F.col("op._Contrt")).alias("account")).where("account is not null")
+    few = named.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k)
+    ordered = F.array_sort(F.collect_list(F.struct("rank", "account")))
+    return few.groupBy("file_name").agg(F.transform(ordered, lambda a: a["account"]).alias("sample_accounts"))
+
+
 def validation_report(d: Deliveries, account_records: DataFrame) -> DataFrame:
-    """Per delivered file and rule: violation count, status and up to five examples."""
+    """Per delivered file and rule: violation count, status, up to five
+    examples and sample accounts of the file."""
     v = violations(d, account_records)
     complete = check_complete(d.lines).select(
         "file_name", F.lit("COMPLETE").alias("rule"), F.lit(0).cast("long").alias("pos1"),
         F.lit(0).cast("long").alias("pos2"), F.lit(None).cast("string").alias("Cd"), "detail",
     )
-    v = v.unionByName(complete)
+    v = cut_lineage(v.unionByName(complete))  # counted and sampled below, found once
     counts = v.groupBy("file_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
     examples = (
         first_examples(v)
@@ -273,15 +282,18 @@ def validation_report(d: Deliveries, account_records: DataFrame) -> DataFrame:
     files = d.lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
     ops = d.operations.groupBy("file_name").agg(F.count(F.lit(1)).alias("operations"))
     clients = d.clients.groupBy("file_name").agg(F.count(F.lit(1)).alias("clients"))
-    files = files.join(ops, "file_name", "left").join(clients, "file_name", "left")
+    files = files.join(ops, "file_name", "left").join(clients, "file_name", "left").join(sample_accounts(d), "file_name", "left")
     grid = files.select(
-        "file_name", "lines", "clients", "operations",
+        "file_name", "lines", "clients", "operations", "sample_accounts",
         F.explode(F.array(*[F.lit(r) for r in RULES])).alias("rule"),
     )
     info = F.create_map(*[x for r, kind in RULES.items() for x in (F.lit(r), F.lit(kind))])
     joined = grid.join(counts, ["file_name", "rule"], "left").join(examples, ["file_name", "rule"], "left")
     n = F.coalesce(F.col("violations"), F.lit(0)).cast("long")
-    status = F.when(F.element_at(info, F.col("rule")) == "info", F.lit("INFO")).when(n == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
+    # Without accounts to compare with, a rule has checked nothing.
+    needs = {"RUNOFF": runoff_set(account_records), "CTA_DIA": blocked_set(account_records)}
+    skipped = [rule for rule, named in needs.items() if named.isEmpty()]
+    status = F.when(F.element_at(info, F.col("rule")) == "info", F.lit("INFO")).when(F.col("rule").isin(skipped), F.lit("SKIPPED")).when(n == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
     return joined.select(
         "file_name",
         F.when(F.startswith(F.col("file_name"), F.lit("runoff")), F.lit("runoff")).otherwise(F.lit("primary")).alias("kind"),
@@ -292,6 +304,7 @@ def validation_report(d: Deliveries, account_records: DataFrame) -> DataFrame:
         n.alias("violations"),
         status.alias("status"),
         F.coalesce(F.col("examples"), F.array().cast("array<struct<rank:int,Cd:string,detail:string>>")).alias("examples"),
+        F.coalesce("sample_accounts", F.array().cast("array<string>")).alias("sample_accounts"),
     )
 
 

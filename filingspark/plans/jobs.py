@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filingspark import config as cfg
 from filingspark import layout
-from filingspark.operators import accounts, filing, ids, renegotiation, rules, totals
+from filingspark.operators import accounts, exposure, filing, ids, renegotiation, rules, totals
 from filingspark.functions.text import lenient_decimal
 from filingspark.operators.joins import keys_absent, lookup_join
 from filingspark.plans.credit_register import FACT_COLUMNS, OP_KEY, CreditRegister
@@ -644,3 +644,40 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     return result.select(
         "dt_data", section.alias("section"), F.element_at(order, F.col("dataset")).alias("_o"), "MODALIDADE", *layout.MEASURES
     ).orderBy(F.col("dt_data").asc_nulls_first(), "_o", F.col("MODALIDADE").asc_nulls_first()).drop("_o")
+
+
+def run_from_files(spark: SparkSession, folder: str, filings: str | None = None) -> DataFrame:
+    """The whole monthly run from a folder of delivered files: XML filings, text account
+    files and lookups as CSV, JSON lines or Parquet.  Returns what each written
+    document holds.  ``filings`` names other filings than those of the folder."""
+    from filingspark.plans.lineage import new_work_dir
+    from filingspark.sources.files import land_inputs
+
+    run = _monthly(spark, land_inputs(spark, folder, new_work_dir(spark, "inputs"), filings), "run_from_files")
+    run.run_all()
+    return run.delivered()
+
+
+def release_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks the month's documents before they leave: those without a failed rule are
+    released, the others held back with their findings."""
+    from filingspark.plans.release import release
+
+    return release(_monthly(spark, folder, "release_gate"))
+
+
+def month_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Last month's delivered contracts against this month's: kept, new, exited or missing.
+    This month is the one that ended last before the run's ``as_of`` date."""
+    run = _run(spark, folder)
+    month = (run.config.as_of.replace(day=1) - _dt.timedelta(days=1)).strftime("%Y%m%d")
+    rows = run.base.where((F.col("dt_data") == month) & F.col("op_pos").isNotNull())
+    closing = run.surviving(rows.select("Contrt", "NUM_CTA_CATAO", "Mod", *[f"raw_{b}" for b in layout.BUCKETS]))
+    return exposure.rollforward(exposure.delivered_exposure(_deliveries(spark, folder).doc.child_units), closing)
+
+
+def low_exposure_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients under the regulator's minimum in a filing only because their operations
+    are split over both portfolios."""
+    rows = _run(spark, folder).rewritten.where(F.col("op_pos").isNotNull())
+    return exposure.low_by_split(rows.select("dt_data", "Cd", "portfolio", "Tp_2", *[f"raw_{b}" for b in layout.BUCKETS]))

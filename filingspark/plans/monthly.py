@@ -203,15 +203,34 @@ class MonthlyRun:
         writers.write_documents(rows, self.out.documents, ["dt_data", "portfolio"], DOCUMENT_ORDER)
         return writers.document_manifest(self.spark, self.out.documents)
 
-    def run_all(self) -> dict[str, DataFrame]:
-        """Entry points one and two: every output of the run."""
+    def delivered(self) -> DataFrame:
+        """What the written documents hold: per date and portfolio their clients,
+        operations, bytes and an order-independent digest of their lines."""
+        lines = self.spark.read.schema("value string, dt_data string, portfolio string").text(self.out.documents)
+        elements = lambda tag: F.sum(F.regexp_count("value", F.lit(rf"<{tag}[\s/>]"))).alias(tag)
+        parts = lines.where(F.col("dt_data").isin(self.dates)).groupBy("dt_data", "portfolio", "_metadata.file_path").agg(
+            elements(layout.RECORD_TAG),
+            elements(layout.OPERATION_TAG),
+            F.max("_metadata.file_size").alias("bytes"),
+            F.sum(F.xxhash64("value").cast("decimal(38,0)")).alias("digest"),
+        )
+        return parts.groupBy("dt_data", "portfolio").agg(
+            F.sum(layout.RECORD_TAG).alias("clients"),
+            F.sum(layout.OPERATION_TAG).alias("operations"),
+            F.sum("bytes").alias("bytes"),
+            F.sum("digest").cast("decimal(38,0)").alias("digest"),
+        )
+
+    def run_all(self, documents: bool = True) -> dict[str, DataFrame]:
+        """Entry points one and two: every output of the run.  Without ``documents`` the
+        run stops after the tables, before any filing is rendered."""
         normalized = self.normalized()
         self.quarantine()
         self.portfolio_tables(normalized)
         audit = self.write_audit(normalized)
         result = self.totals(normalized)
-        manifest = self.write_documents(normalized)
-        return {"facts": normalized.select(*FACT_COLUMNS), "totals": result, "audit": audit, "documents": manifest}
+        written = {"facts": normalized.select(*FACT_COLUMNS), "totals": result, "audit": audit}
+        return written | {"documents": self.write_documents(normalized)} if documents else written
 
 
 DOCUMENT_ORDER = ["section", *render.BLOCK_KEYS[2:], "part", "op_pos", "text"]

@@ -57,6 +57,7 @@ def write_documents(
     text: str = "text",
     partitions: int | None = None,
     one_file: bool = False,
+    whole_path: bool = False,
 ) -> None:
     """Write ordered text documents, one folder per value of ``doc_keys``.
 
@@ -66,7 +67,8 @@ def write_documents(
     gives the document.  No document passes through a single task or the
     driver.  ``order`` columns must give a total order inside a document.
     With ``one_file`` a document is one file, written by one task: for lists
-    that are small beside the data.
+    that are small beside the data.  With ``whole_path`` all documents that ``path``
+    held are replaced, not only those written again.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,12 +81,18 @@ def write_documents(
     (
         ordered.select(*doc_keys, text)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_path else "dynamic")
         .partitionBy(*doc_keys)
         .text(path)
     )
 
 
+def replace_documents(rows: DataFrame, path: str, dates: list[str], keys: list[str], order: list[str], text: str = "text") -> None:
+    """``write_documents`` in place of all documents that ``path`` held for ``dates``."""
+    for date in dates:
+        write_documents(rows.where(F.col("dt_data") == date), os.path.join(path, f"dt_data={date}"), keys, order, text, whole_path=True)
+
+
 def document_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Part files of every document under ``path`` in concatenation order:
     (document folder, part number, file path, bytes)."""

@@ -9,6 +9,8 @@ of each column to one canonical string column.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,9 +61,10 @@ def lookup_scan(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     if kind == "parquet":
         df = spark.read.parquet(path)
     elif kind == "json":
-        df = spark.read.option("primitivesAsString", "true").json(path)
+        df = spark.read.option("primitivesAsString", "true").option("mode", "FAILFAST").json(path)
     else:
-        df = spark.read.option("header", "true").option("quote", '"').option("escape", '"').csv(path)
+        # Only an unquoted empty field is NULL; the null mark itself is a character that no text holds.
+        df = spark.read.options(header="true", quote='"', escape='"', nullValue="\0", mode="FAILFAST").csv(path)
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
@@ -74,6 +77,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def find_lookup(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Path of the lookup ``name`` in ``folder``, whichever format it has."""
+    paths = (os.path.join(folder, name + suffix) for suffix in (".parquet", ".json", ".jsonl", ".csv"))
+    return next((path for path in paths if path_exists(spark, path)), None)
+
+
 def optional_lookup(spark: SparkSession, path: str, columns: list[str], fmt: str | None = None) -> DataFrame:
     """A lookup that may be absent: a missing path gives an empty table with
     ``columns`` as text, so joins still resolve; other read errors fail."""
@@ -108,8 +117,6 @@ LOOKUP_ALIASES = {
 
 def read_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An optional lookup of the run folder with its columns resolved by alias."""
-    from filingspark.sources.tables import table_path
-
     aliases = LOOKUP_ALIASES[name]
-    raw = optional_lookup(spark, table_path(folder, name), list(aliases), fmt="parquet")
+    raw = optional_lookup(spark, find_lookup(spark, folder, name) or os.path.join(folder, name), list(aliases))
     return resolve_columns(raw, aliases)
