@@ -94,26 +94,30 @@ def remap_closure(mappings: DataFrame) -> DataFrame:
     )
 
 
+def _rule_keys(rules: DataFrame) -> DataFrame:
+    """Distinct (client, contract key) of the exclusion rules; a NULL contract means all of them."""
+    return rules.where(F.col("Cd").isNotNull()).select("Cd", contract_key(F.col("Contrt19")).alias("_ck")).distinct()
+
+
+def client_exclusions(clients: DataFrame, rules: DataFrame) -> DataFrame:
+    """``clients`` with ``all_contracts`` = 1 where a rule names the client with no contract."""
+    whole = _rule_keys(rules).where(F.col("_ck").isNull()).select("Cd", F.lit(1).alias("all_contracts"))
+    return lookup_join(clients, whole, "Cd")
+
+
+def contract_exclusions(ops: DataFrame, rules: DataFrame) -> DataFrame:
+    """``cpf_deletar_contrato`` = 1 where ``all_contracts`` is set or a rule names the
+    client with the operation's contract key."""
+    single = _rule_keys(rules).where(F.col("_ck").isNotNull()).withColumn("one_contract", F.lit(1))
+    flagged = lookup_join(ops.withColumn("_ck", contract_key(F.col("Contrt"))), single, ["Cd", "_ck"])
+    flag = F.coalesce("all_contracts", "one_contract", F.lit(0))
+    return flagged.withColumn("cpf_deletar_contrato", flag).drop("all_contracts", "one_contract", "_ck")
+
+
 def exclusion_flags(ops: DataFrame, rules: DataFrame) -> DataFrame:
-    """``cpf_deletar_contrato`` = 1 when a rule names the client with no
-    contract (all contracts) or with the operation's contract key; never
-    filters and never multiplies rows (rules are reduced to distinct keys)."""
-    r = rules.select(
-        F.col("Cd").alias("rule_cd"),
-        contract_key(F.col("Contrt19")).alias("rule_contract"),
-    ).where(F.col("rule_cd").isNotNull())
-    wildcard = r.where(F.col("rule_contract").isNull()).select(F.col("rule_cd").alias("Cd"), F.lit(1).alias("w")).distinct()
-    exact = (
-        r.where(F.col("rule_contract").isNotNull())
-        .select(F.col("rule_cd").alias("Cd"), F.col("rule_contract").alias("_ck"), F.lit(1).alias("e"))
-        .distinct()
-    )
-    with_key = ops.withColumn("_ck", contract_key(F.col("Contrt")))
-    flagged = lookup_join(lookup_join(with_key, wildcard, "Cd"), exact, ["Cd", "_ck"])
-    return flagged.withColumn(
-        "cpf_deletar_contrato",
-        F.when(F.col("w").isNotNull() | F.col("e").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
-    ).drop("w", "e", "_ck")
+    """Both kinds of exclusion rule on operations; never filters and never
+    multiplies rows (rules are reduced to distinct keys)."""
+    return contract_exclusions(client_exclusions(ops, rules), rules)
 
 
 def padded_ids(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from filingspark import layout
 from filingspark.functions.text import attribute, decoded, encoded
 from filingspark.operators.joins import join_unique
-from filingspark.sources.xml_lines import CORRUPT, XmlLinesDocument, parse_xml
+from filingspark.sources.xml_lines import CORRUPT, XmlLinesDocument, parse_xml, start_tag_pattern
 
 _TAG = r"<(/?)([^\s<>/!?=\"']+)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
 _ATTR_NAME = r"([^\s=]+)\s*=\s*(?:\"[^\"]*\"|'[^']*')"
@@ -90,7 +90,7 @@ def schema_drift(doc: XmlLinesDocument) -> DataFrame:
 
 def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None) -> DataFrame:
     """Every Estagio and loss element of each operation, as lists, with the
-    accounting block rendered holding all of them in document order."""
+    accounting block rendered with all of them, stages first."""
     wrapped = T.StructType([T.StructField(doc.child_tag, layout.operation_struct(repeated_stage=True, loss_attrs=loss_attrs))])
     body = F.regexp_replace(F.substring_index(F.col("text"), f"</{doc.root_tag}>", 1), rf"</{doc.record_tag}>\s*$", "")
     parsed = parse_xml(F.concat(F.lit("<U>"), body, F.lit("</U>")), wrapped)
@@ -100,8 +100,9 @@ def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None
         ["file_name", "cli_seq"],
         "inner",
     )
-    acct_tag = r"<ContInstFinRes4966\b.*?(?:/>|</ContInstFinRes4966>)"
-    loss_tags = F.regexp_extract_all(F.regexp_extract(F.col("text"), acct_tag, 0), F.lit(rf"<{layout.LOSS_TAG}\b[^>]*>"), 0)
+    # The accounting block: its start tag alone when that closes itself, else all up to its end tag.
+    block = r"""(?s)<ContInstFinRes4966\b(?:"[^"]*"|'[^']*'|[^>"'])*?(?:/>|>.*?</ContInstFinRes4966>)"""
+    loss_tags = F.regexp_extract_all(F.regexp_extract(F.col("text"), block, 0), F.lit(start_tag_pattern(layout.LOSS_TAG)), 0)
     out = ops.select(
         "file_name",
         "cli_seq",

@@ -104,8 +104,12 @@ class CreditRegister:
     def base(self) -> DataFrame:
         """Every operation row (childless records included) with keys, the
         collapsed children, raw measures and the date."""
-        ops = self.doc.operations.select(
+        return self._rows(self.doc.operations)
+
+    def _rows(self, operations: DataFrame, *carried: str) -> DataFrame:
+        ops = operations.select(
             *OP_KEY,
+            *carried,
             *layout.CLIENT_ATTRS,
             *[F.col(f"op._{a}").alias(a) for a in layout.OPERATION_ATTRS],
             *filing.first_inf_gar_columns(),
@@ -125,13 +129,16 @@ class CreditRegister:
 
     @cached_property
     def with_ids(self) -> DataFrame:
-        """Base rows with the corrected id, party id, special feature and exclusion flag."""
-        df = ids.id_remap_join(self.base, self.remap_mappings)
+        """Base rows with the corrected id, party id, special feature and exclusion flag.
+        What the client's id alone decides is looked up on the client records."""
+        exclusions = self.table(tables.EXCLUSION_RULES)
+        clients = ids.client_exclusions(ids.id_remap_join(self.doc.records, self.remap_mappings), exclusions)
+        df = self._rows(self.doc.with_record_columns(clients), "CdTratadoFinal", "all_contracts")
         df = df.select("*", *ids.party_id_columns())
         df = df.withColumn(
             "CaracEspecialFinal", rules.special_feature(F.col("CaracEspecial"), F.col("Tp_2"), F.col("raw_v330"))
         )
-        return ids.exclusion_flags(df, self.table(tables.EXCLUSION_RULES))
+        return ids.contract_exclusions(df, exclusions)
 
     def _blocked_pairs(self) -> DataFrame:
         return self.blocked_accounts.select(

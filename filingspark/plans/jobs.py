@@ -20,6 +20,7 @@ from filingspark.operators.joins import keys_absent, lookup_join
 from filingspark.plans.credit_register import FACT_COLUMNS, OP_KEY, CreditRegister
 from filingspark.sources import tables
 from filingspark.sources.lookups import read_lookup
+from filingspark.sources.xml_lines import XmlLinesDocument
 
 
 def _run(spark: SparkSession, folder: str, as_of: _dt.date = cfg.DEFAULT_AS_OF, **kw) -> CreditRegister:
@@ -509,7 +510,8 @@ def repeated_children(spark: SparkSession, folder: str) -> DataFrame:
     """Every Estagio and loss element of each operation, read and rendered as lists."""
     from filingspark.operators import structure
 
-    return structure.repeated_children(_run(spark, folder).doc)
+    lines = tables.read_lines(spark, folder, tables.FILING_LINES, tables.WIDE_FILING_LINES)
+    return structure.repeated_children(XmlLinesDocument(lines))
 
 
 def xsd_check(spark: SparkSession, folder: str, xsd_path: str | None = None) -> DataFrame:

@@ -115,9 +115,9 @@ class MonthlyRun:
         return self.normalized().select(*FACT_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Malformed records written beside the facts."""
+        """Malformed records written beside the facts, one row per piece of their text."""
         path = self.out.quarantine
-        bad = self.register.doc.malformed.join(self.register.dates.select("file_name", "dt_data"), "file_name")
+        bad = self.register.doc.malformed_units.join(self.register.dates.select("file_name", "dt_data"), "file_name")
         if not self._finished("quarantine"):
             writers.replace_dates(bad, path, self.dates)
             self._finish("quarantine")

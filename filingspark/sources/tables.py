@@ -13,9 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from filingspark.sources.lookups import path_exists
+
 FILING_LINES = "filing_lines"
 ACCOUNT_LINES = "account_lines"
 DELIVERY_LINES = "delivery_lines"
+INTERIM_DELIVERY_LINES = "interim_delivery_lines"
+WIDE_FILING_LINES = "wide_filing_lines"
 RENEG_DUMP = "reneg_dump"
 ID_REMAP = "id_remap"
 EXCLUSION_RULES = "exclusion_rules"
@@ -42,6 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a text-lines table (file_name, line_no, line, line_id) with a fixed schema."""
-    return spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, name))
+def read_lines(spark: SparkSession, folder: str, name: str, *optional: str) -> DataFrame:
+    """Read a text-lines table (file_name, line_no, line, line_id) with a fixed schema,
+    together with those of the ``optional`` ones that the folder has."""
+    more = [path for path in (table_path(folder, o) for o in optional) if path_exists(spark, path)]
+    return spark.read.schema(LINES_SCHEMA).parquet(table_path(folder, name), *more)

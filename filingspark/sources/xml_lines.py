@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingspark import layout
+from filingspark.operators.joins import broadcast_if_small, join_unique
+from filingspark.plans.lineage import checkpoint_root_or_none, new_work_dir
 
 CORRUPT = "_corrupt_record"
 _XML_OPTIONS = {
@@ -240,12 +242,6 @@ class XmlLinesDocument:
         only the columns they need, so the text is cut and parsed once.
         """
         body = _cut_root_end(F.col("text"), self.root_tag)
-        tag = F.regexp_extract(F.col("text"), f"({start_tag_pattern(self.root_tag)})", 1)
-        root_closed = (
-            F.when(tag == "", F.lit(None).cast("string"))
-            .when(F.endswith(tag, F.lit("/>")), tag)
-            .otherwise(F.concat(tag.substr(F.lit(1), F.length(tag) - 1), F.lit("/>")))
-        )
         closes = body.rlike(rf"</{self.record_tag}>{_END_COMMENTS}")
         inner = F.regexp_replace(body, rf"</{self.record_tag}>{_END_COMMENTS}", "")
         wrapped = T.StructType([T.StructField(self.child_tag, self.child_schema)])
@@ -258,7 +254,7 @@ class XmlLinesDocument:
             F.col("cli_seq").cast("int").alias("cli_seq"),
             "op_seq",
             "text",
-            F.when(F.col("unit_seq") == 0, parse_xml(root_closed, self.root_schema)).alias("h"),
+            F.when(F.col("unit_seq") == 0, self._root_tag(F.col("text"))).alias("h"),
             F.when(is_r, parse_xml(body, self.record_schema)).alias("p1"),
             F.when(is_r, parse_xml(F.concat(body, F.lit(f"</{self.record_tag}>")), self.record_schema)).alias("p2"),
             F.when(is_c, parse_xml(F.concat(F.lit("<U>"), inner, F.lit("</U>")), wrapped)).alias("p"),
@@ -298,13 +294,32 @@ class XmlLinesDocument:
         return self._stored(parsed, "units")
 
     # -- headers -----------------------------------------------------------
+    def _root_tag(self, prolog: Column) -> Column:
+        """The root start tag in the text before the first record, parsed as an empty element."""
+        tag = F.regexp_extract(prolog, f"({start_tag_pattern(self.root_tag)})", 1)
+        closed = (
+            F.when(tag == "", F.lit(None).cast("string"))
+            .when(F.endswith(tag, F.lit("/>")), tag)
+            .otherwise(F.concat(tag.substr(F.lit(1), F.length(tag) - 1), F.lit("/>")))
+        )
+        return parse_xml(closed, self.root_schema)
+
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per file: the root element's attributes (NULL when unreadable)."""
+        """One row per file: the root element's attributes (NULL when unreadable).
+
+        They come from the unit table when a view of the documents has built it;
+        otherwise only the lines up to each file's first record are cut and parsed.
+        """
         names = [f.name[1:] for f in self.root_schema.fields]
-        return self.units.where(F.col("unit_seq") == 0).select(
-            "file_name", *[F.col(f"head._{n}").alias(n) for n in names]
-        )
+        if "units" in vars(self):
+            return self.units.where(F.col("unit_seq") == 0).select("file_name", *[F.col(f"head._{n}").alias(n) for n in names])
+        starts = F.col("line").rlike(rf"<(?:{self.record_tag}|{self.child_tag})(?:[\s/>]|$){_OUTSIDE_COMMENT}")
+        first = self._stored(self.lines.groupBy("file_name").agg(F.min(F.when(starts, F.col("line_no"))).alias("first")), "first_records")
+        top = self.lines.join(broadcast_if_small(first), "file_name").where(F.coalesce(F.col("line_no") <= F.col("first"), F.lit(True)))
+        prologs = split_units(top, self.record_tag, self.child_tag, _MAX_BLOCK).where(F.col("unit_seq") == 0)
+        parsed = prologs.select("file_name", self._root_tag(F.col("text")).alias("h"))
+        return parsed.select("file_name", *[F.when(F.col(f"h.{CORRUPT}").isNull(), F.col(f"h._{n}")).alias(n) for n in names])
 
     # -- records -----------------------------------------------------------
     @cached_property
@@ -375,11 +390,17 @@ class XmlLinesDocument:
             p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
         self._work_paths.clear()
 
+    def with_record_columns(self, records: DataFrame) -> DataFrame:
+        """``operations`` with the columns that ``records``, the records table, has gained.
+
+        What depends on the record alone is then looked up once per record, not
+        once per operation of a record that may hold a tenth of them.
+        """
+        return self._operations(self._stored(records, "extended_records"))
+
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh work folder and read it back (exact size
         statistics for later joins, and no recomputation), when materializing."""
-        from filingspark.plans.lineage import checkpoint_root_or_none, new_work_dir
-
         if not self.materialize or checkpoint_root_or_none(self.lines.sparkSession) is None:
             return df
         path = new_work_dir(self.lines.sparkSession, name)
@@ -398,10 +419,11 @@ class XmlLinesDocument:
         children is split off and joined to a broadcast of its own row (see
         ``join_unique``), so it never lands in one task.
         """
-        attr_names = [f.name[1:] for f in self.record_schema.fields]
-        good = self.records.where(~F.col("malformed")).select("file_name", "cli_seq", "op_base", "op_count", *attr_names)
-        from filingspark.operators.joins import join_unique
+        return self._operations(self.records)
 
+    def _operations(self, records: DataFrame) -> DataFrame:
+        attr_names = [c for c in records.columns if c not in ("file_name", "cli_seq", "op_base", "op_count", "malformed")]
+        good = records.where(~F.col("malformed")).drop("malformed")
         with_children = join_unique(
             self.child_units.select("file_name", "cli_seq", "op_seq", "op"),
             good.where(F.col("op_count") > 0).drop("op_count"),
@@ -424,20 +446,19 @@ class XmlLinesDocument:
         return with_children.unionByName(childless)
 
     @cached_property
-    def malformed(self) -> DataFrame:
-        """One row per malformed record with its exact raw text."""
+    def malformed_units(self) -> DataFrame:
+        """The exact text of malformed records in pieces: one row per unit, in order of
+        ``unit_seq``, so that a huge record never has to fit one row."""
         bad = self.records.where(F.col("malformed")).select("file_name", "cli_seq")
         units = self.units.where(F.col("cli_seq") > 0).select(
-            "file_name", F.col("cli_seq").cast("int").alias("cli_seq"), "unit_seq", "text"
+            "file_name", F.col("cli_seq").cast("int").alias("cli_seq"), "unit_seq", _cut_root_end(F.col("text"), self.root_tag).alias("text")
         )
-        return (
-            units.join(bad, ["file_name", "cli_seq"], "left_semi")
-            .groupBy("file_name", "cli_seq")
-            .agg(
-                F.array_join(
-                    F.transform(F.array_sort(F.collect_list(F.struct("unit_seq", "text"))), lambda s: s["text"]),
-                    "",
-                ).alias("raw")
-            )
-            .select("file_name", "cli_seq", _cut_root_end(F.col("raw"), self.root_tag).alias("raw"))
+        return units.join(bad, ["file_name", "cli_seq"], "left_semi")
+
+    @cached_property
+    def malformed(self) -> DataFrame:
+        """One row per malformed record with its exact raw text."""
+        pieces = F.array_sort(F.collect_list(F.struct("unit_seq", "text")))
+        return self.malformed_units.groupBy("file_name", "cli_seq").agg(
+            F.array_join(F.transform(pieces, lambda s: s["text"]), "").alias("raw")
         )
