@@ -4,15 +4,15 @@ A page is read as a stream of parser events and laid out in lines, one per
 block element.  Article text has much text per tag; menus and link lists have
 little.  The ratios are smoothed with a Gaussian along the page, so a short
 paragraph between long ones counts with them, and a threshold between the two
-clusters of ratios selects the content lines.  They point out the region of the
-page that holds the article, which is then taken as a whole, without the parts
-that their element or class name declares to be something else.
+clusters of ratios selects the content lines.  The article is the smallest region
+of the page that holds all of them, or all article elements of a page that marks
+them.  It is taken as a whole with the title above it, without the parts that
+their element or class name declares to be something else.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -28,6 +28,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 OTHER = set("nav footer aside form script style noscript template head title iframe object svg canvas select button dialog menu audio video map".split())
 # Elements that delimit regions.
 REGION = set("body article main section div td".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id or role that declare an element to be something else than the article.
 OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
@@ -37,6 +38,10 @@ OTHER_NAMES = set(
 )
 _names = re.compile(r"[a-z]+").findall
 SMOOTHING = 1.0
+# So many characters a tag are running text on any page, however long its other paragraphs are.
+RUNNING = 40.0
+# Longer lines do not lend more to their neighbours.
+LONG = 100.0
 
 
 @dataclass
@@ -45,6 +50,8 @@ class Line:
 
     region: int
     other: bool
+    heading: str = ""
+    links_only: bool = True
     parts: list[str] = field(default_factory=list)
     tags: int = 0
 
@@ -63,13 +70,14 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [_Open("", 0, False)]
         self.above = {0: 0}
-        self.article: set[int] = set()
+        self.articles: dict[int, str] = {}
         self.lines: list[Line] = []
         self.fresh = True
 
     def _line(self) -> Line:
         if self.fresh or not self.lines:
-            self.lines.append(Line(self.open[-1].region, self.open[-1].other))
+            heading = next((o.tag for o in reversed(self.open) if o.tag in HEADINGS), "")
+            self.lines.append(Line(self.open[-1].region, self.open[-1].other, heading))
             self.fresh = False
         return self.lines[-1]
 
@@ -91,7 +99,7 @@ class PageLines(HTMLParser):
             region = len(self.above)
             self.above[region] = outer.region
             if tag in ("article", "main") and not other:
-                self.article.add(region)
+                self.articles[region] = tag
         self.open.append(_Open(tag, region, other))
         if tag not in INLINE or other != outer.other:
             self.fresh = True
@@ -110,7 +118,10 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data):
         if data.strip() or not self.fresh:
-            self._line().parts.append(data)
+            line = self._line()
+            line.parts.append(data)
+            if line.links_only and any(map(str.isalnum, data)):
+                line.links_only = any(o.tag == "a" for o in self.open)
 
 
 def content_threshold(ratios: np.ndarray) -> float:
@@ -134,31 +145,49 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), weights / weights.sum(), mode="valid")
 
 
+def article_regions(page: PageLines, content: list[tuple[set[int], int]]) -> set[int]:
+    """The regions that make up the article, from the regions around each content line and its length."""
+    articles = {r for r, tag in page.articles.items() if tag == "article"}
+    marked = [(around, length) for around, length in content if around & page.articles.keys()]
+    # Where most content lies outside the article elements, they are only teasers beside it.
+    if 2 * sum(length for _, length in marked) >= sum(length for _, length in content):
+        return articles | {r for around, _ in marked if not around & articles for r in around & page.articles.keys()}
+    return {max(set.intersection(*[around for around, _ in content]))}
+
+
 def main_text(html: str) -> str:
     """The text of the article of a page: its blocks in order, joined by single spaces."""
     page = PageLines()
     page.feed(html)
     page.close()
     texts = [" ".join("".join(line.parts).split()) for line in page.lines]
-    kept = [(line, text) for line, text in zip(page.lines, texts) if text and not line.other]
-    if not kept:
+    lines = [(line, text) for line, text in zip(page.lines, texts) if text and not line.other]
+    if not lines:
         return ""
-    ratios = smoothed(np.array([len(text) / max(line.tags, 1) for line, text in kept], dtype=float))
-    content = ratios >= content_threshold(ratios)
-    # Each content line votes with its length for the regions around it.
-    votes: dict[int, int] = defaultdict(int)
-    around = []
-    for (line, text), chosen in zip(kept, content):
-        regions = [line.region]
-        while regions[-1]:
-            regions.append(page.above[regions[-1]])
-        around.append(regions)
-        for region in regions if chosen else ():
-            votes[region] += len(text)
-    marked = [r for r in page.article if votes[r]]
-    # The article element with most content, else the innermost region with nearly all of it.
-    region = max(marked, key=lambda r: (votes[r], r)) if marked else max(r for r, n in votes.items() if n >= 0.8 * votes[0])
-    return " ".join(text for (_, text), regions in zip(kept, around) if region in regions)
+    around: dict[int, set[int]] = {0: {0}}
+    for region, outer in page.above.items():
+        around[region] = around[outer] | {region}
+    ratios = np.array([len(text) / max(line.tags, 1) for line, text in lines], dtype=float)
+    smooth = smoothed(np.minimum(ratios, LONG))
+    least = min(content_threshold(smooth), RUNNING) - 1e-9
+    # Neighbours count only for lines with text of their own: a menu beside the article stays one.
+    content = np.where([line.links_only for line, _ in lines], ratios, np.maximum(ratios, smooth)) >= least
+    if not content.any():
+        content[:] = True
+    regions = article_regions(page, [(around[line.region], len(text)) for (line, text), chosen in zip(lines, content) if chosen])
+    kept = [bool(around[line.region] & regions) for line, _ in lines]
+    # Without article elements the region can begin with menus: blocks of nothing but links.
+    own_text = {line.region for line, _ in lines if not line.links_only}
+    for n in range(int(content.argmax())):
+        region = lines[n][0].region
+        kept[n] = kept[n] and (region in own_text or bool(around[region] & page.articles.keys()))
+    if not any(keep and line.heading == "h1" for (line, _), keep in zip(lines, kept)):
+        # The title stands above the article: a main heading, or others right beside its regions.
+        beside = set().union(*[around[r] for r in regions])
+        for n in range(kept.index(True)):
+            line = lines[n][0]
+            kept[n] = line.heading == "h1" or bool(line.heading) and line.region in beside
+    return " ".join(text for (_, text), keep in zip(lines, kept) if keep)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
