@@ -6,13 +6,16 @@ little.  The ratios are smoothed with a Gaussian along the page, so a short
 paragraph between long ones counts with them, and a threshold between the two
 clusters of ratios selects the content lines.  The article is the smallest region
 of the page that holds all of them, or all article elements of a page that marks
-them.  It is taken as a whole with the title above it, without the parts that
-their element or class name declares to be something else.
+them.  It is taken as a whole with the title above it, without menus, scripts and
+the like.  A class name such as "comments" or "related" alone removes nothing: such
+a block does not point out the article, and is left out where it lies beside the
+article or has little text per tag.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -25,17 +28,23 @@ from pyspark.sql.functions import arrow_udf
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without article text, whatever is in them.
-OTHER = set("nav footer aside form script style noscript template head title iframe object svg canvas select button dialog menu audio video map".split())
+OTHER = set("nav footer aside script style noscript template head title iframe object svg canvas select button dialog menu audio video map".split())
 # Elements that delimit regions.
 REGION = set("body article main section div td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-# Words in class, id or role that declare an element to be something else than the article.
+TELLING = HEADINGS | {"a", "article", "main"}
+# Words in class, id or role that hint at something else than the article.
 OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "consent disclaimer discussion footer form header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination "
     "popup promo promoted related recommended replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription tags toolbar widget".split()
 )
+# Beside these words "header" means the head of the article, not of the site.
+ARTICLE_NAMES = set("article blog content entry post section story text title".split())
+COMMENT_NAMES = {"comment", "comments", "reply", "related", "promo"}
+# Elements that are named for their subject or look, or that hold the article itself.
+NEVER_DOUBTED = INLINE | HEADINGS | {"html", "body", "main"}
 _names = re.compile(r"[a-z]+").findall
 SMOOTHING = 1.0
 # So many characters a tag are running text on any page, however long its other paragraphs are.
@@ -50,6 +59,7 @@ class Line:
 
     region: int
     other: bool
+    doubts: tuple[int, ...] = ()
     heading: str = ""
     links_only: bool = True
     parts: list[str] = field(default_factory=list)
@@ -61,6 +71,25 @@ class _Open:
     tag: str
     region: int
     other: bool
+    doubts: tuple[int, ...] = ()
+    # The tags around it, itself included, that tell what its text is.
+    within: frozenset[str] = frozenset()
+
+
+def hints(tag: str, attrs: list, inside: bool) -> bool:
+    """Whether the names of an element hint at something else than the article; ``inside`` one, its header belongs to it."""
+    if tag in NEVER_DOUBTED:
+        return False
+    if tag == "header" and not inside:
+        return True
+    # The id of a section is the word of its heading.
+    keys = ("class", "role") if tag == "section" else ("class", "id", "role")
+    for token in (t for key, value in attrs if key in keys and value for t in value.lower().split()):
+        words = set(_names(token))
+        found = words & (COMMENT_NAMES if tag == "article" else OTHER_NAMES)
+        if found - {"header"} or found and not inside and not words & ARTICLE_NAMES:
+            return True
+    return False
 
 
 class PageLines(HTMLParser):
@@ -70,14 +99,16 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [_Open("", 0, False)]
         self.above = {0: 0}
-        self.articles: dict[int, str] = {}
+        self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}
+        # Elements that may be something else, by number: whether their names say so, or only that they are forms.
+        self.doubted: list[bool] = []
         self.lines: list[Line] = []
         self.fresh = True
 
     def _line(self) -> Line:
         if self.fresh or not self.lines:
-            heading = next((o.tag for o in reversed(self.open) if o.tag in HEADINGS), "")
-            self.lines.append(Line(self.open[-1].region, self.open[-1].other, heading))
+            now = self.open[-1]
+            self.lines.append(Line(now.region, now.other, now.doubts, min(now.within & HEADINGS, default="")))
             self.fresh = False
         return self.lines[-1]
 
@@ -88,19 +119,22 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         outer = self.open[-1]
-        named = {w for key, value in attrs if key in ("class", "id", "role") and value for w in _names(value.lower())}
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
-        heading = tag == "header" and not any(o.tag in ("article", "main") for o in self.open)
-        other = outer.other or tag in OTHER or heading or hidden or tag not in ("html", "body", "article", "main") and bool(named & OTHER_NAMES)
-        if tag == "article" and named & {"comment", "comments", "reply", "related", "promo"}:
-            other = True
+        hinted = hints(tag, attrs, bool(outer.within & {"article", "main"}))
+        # An article within an article is a comment on it, if it is named so.
+        other = outer.other or tag in OTHER or hidden or tag == "article" and hinted and "article" in outer.within
+        doubts = outer.doubts
+        if hinted or tag == "form":
+            doubts += (len(self.doubted),)
+            self.doubted.append(hinted)
         region = outer.region
         if tag in REGION:
             region = len(self.above)
             self.above[region] = outer.region
             if tag in ("article", "main") and not other:
-                self.articles[region] = tag
-        self.open.append(_Open(tag, region, other))
+                self.articles[region] = tag, doubts
+        within = outer.within | {tag} if tag in TELLING else outer.within
+        self.open.append(_Open(tag, region, other, doubts, within))
         if tag not in INLINE or other != outer.other:
             self.fresh = True
 
@@ -121,7 +155,7 @@ class PageLines(HTMLParser):
             line = self._line()
             line.parts.append(data)
             if line.links_only and any(map(str.isalnum, data)):
-                line.links_only = any(o.tag == "a" for o in self.open)
+                line.links_only = "a" in self.open[-1].within
 
 
 def content_threshold(ratios: np.ndarray) -> float:
@@ -145,13 +179,14 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), weights / weights.sum(), mode="valid")
 
 
-def article_regions(page: PageLines, content: list[tuple[set[int], int]]) -> set[int]:
-    """The regions that make up the article, from the regions around each content line and its length."""
-    articles = {r for r, tag in page.articles.items() if tag == "article"}
-    marked = [(around, length) for around, length in content if around & page.articles.keys()]
+def article_regions(marks: dict[int, str], content: list[tuple[set[int], int]]) -> set[int]:
+    """The regions that make up the article, from the article and main elements and the
+    regions around each content line with its length."""
+    articles = {r for r, tag in marks.items() if tag == "article"}
+    marked = [(around, length) for around, length in content if around & marks.keys()]
     # Where most content lies outside the article elements, they are only teasers beside it.
     if 2 * sum(length for _, length in marked) >= sum(length for _, length in content):
-        return articles | {r for around, _ in marked if not around & articles for r in around & page.articles.keys()}
+        return articles | {r for around, _ in marked if not around & articles for r in around & marks.keys()}
     return {max(set.intersection(*[around for around, _ in content]))}
 
 
@@ -167,26 +202,47 @@ def main_text(html: str) -> str:
     around: dict[int, set[int]] = {0: {0}}
     for region, outer in page.above.items():
         around[region] = around[outer] | {region}
+    # What holds most of the text is no side matter, whatever its name, unless the article is marked outside it.
+    held = Counter()
+    for line, text in lines:
+        held.update(dict.fromkeys(line.doubts, len(text)))
+    named = {d for d, by_name in enumerate(page.doubted) if by_name}
+    with_title = {d for line, _ in lines if line.heading == "h1" for d in line.doubts}
+    marked = any(around[line.region] & page.articles.keys() and not named.intersection(line.doubts) for line, _ in lines)
+    total = sum(len(text) for _, text in lines)
+    most = {d for d, length in held.items() if 2 * length >= total}
+    beside_article = {d for d in named if d not in most or marked and d not in with_title}
+    marks = {r: tag for r, (tag, doubts) in page.articles.items() if not beside_article.intersection(doubts)}
+    clear = np.array([not beside_article.intersection(line.doubts) for line, _ in lines])
+    if not clear.any():
+        clear[:] = True
     ratios = np.array([len(text) / max(line.tags, 1) for line, text in lines], dtype=float)
     smooth = smoothed(np.minimum(ratios, LONG))
-    least = min(content_threshold(smooth), RUNNING) - 1e-9
+    least = min(content_threshold(smooth[clear]), RUNNING) - 1e-9
     # Neighbours count only for lines with text of their own: a menu beside the article stays one.
-    content = np.where([line.links_only for line, _ in lines], ratios, np.maximum(ratios, smooth)) >= least
+    content = clear & (np.where([line.links_only for line, _ in lines], ratios, np.maximum(ratios, smooth)) >= least)
     if not content.any():
-        content[:] = True
-    regions = article_regions(page, [(around[line.region], len(text)) for (line, text), chosen in zip(lines, content) if chosen])
-    kept = [bool(around[line.region] & regions) for line, _ in lines]
+        content = clear
+    regions = article_regions(marks, [(around[line.region], len(text)) for (line, text), chosen in zip(lines, content) if chosen])
+    # Doubted elements stay in the article if any of their lines is running text.
+    empty = set(range(len(page.doubted))).difference(most - beside_article, *[line.doubts for (line, _), ratio in zip(lines, ratios) if ratio >= least])
+    kept = [bool(around[line.region] & regions) and not empty.intersection(line.doubts) for line, _ in lines]
+    if not any(kept):
+        kept = content.tolist()
     # Without article elements the region can begin with menus: blocks of nothing but links.
     own_text = {line.region for line, _ in lines if not line.links_only}
     for n in range(int(content.argmax())):
         region = lines[n][0].region
-        kept[n] = kept[n] and (region in own_text or bool(around[region] & page.articles.keys()))
+        kept[n] = kept[n] and (region in own_text or bool(around[region] & marks.keys()))
     if not any(keep and line.heading == "h1" for (line, _), keep in zip(lines, kept)):
         # The title stands above the article: a main heading, or others right beside its regions.
         beside = set().union(*[around[r] for r in regions])
+        headed = any(keep and line.heading for (line, _), keep in zip(lines, kept))
         for n in range(kept.index(True)):
             line = lines[n][0]
-            kept[n] = line.heading == "h1" or bool(line.heading) and line.region in beside
+            # The main heading in the head of a site is the title only if the article has no heading.
+            doubted = bool(beside_article.intersection(line.doubts))
+            kept[n] = line.heading == "h1" and not (doubted and headed) or bool(line.heading) and line.region in beside and not doubted
     return " ".join(text for (_, text), keep in zip(lines, kept) if keep)
 
 
