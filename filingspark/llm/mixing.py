@@ -6,8 +6,9 @@ weight, until none is above its limit: the water-filling problem, solved here
 in closed form by window functions over one row per source.
 
 A source whose target is 1.3 times its size is repeated once as a whole, and
-documents in a seeded order fill the remaining 0.3; the last of them is taken
-in part, so the target is met to the word.  The plan is one small row per
+documents in a seeded order fill the remaining 0.3.  Word counts take the last of
+them in part, so they meet the target to the word; the mixed documents themselves
+stay whole.  The plan is one small row per
 source with the place in that order where the last repetition ends.  Documents
 only compare their own place with it, so a source of any size needs neither a
 sort nor a shuffle of its texts.
@@ -62,7 +63,8 @@ def _where_rest_ends(parts: DataFrame, rests: DataFrame, order: str) -> DataFram
 def mixing_plan(sized: DataFrame, share: float = 1.5, most_epochs: float = 2.0, weights: tuple = WEIGHTS) -> DataFrame:
     """One row per source: ``source_size``, ``target``, ``whole`` repetitions, and the place
     in the seeded order up to which documents are taken once more (``last_place``),
-    with the ``last_part`` of the document there.
+    with the ``last_part`` of the document there and whether it is the first one with
+    words (``last_is_first``).
 
     ``sized`` has source, place and size and is read twice.  Weights go to the sources
     in code point order, null last, and start over.
@@ -80,9 +82,10 @@ def mixing_plan(sized: DataFrame, share: float = 1.5, most_epochs: float = 2.0,
     near = sized.alias("d").join(broadcast_if_small(ending).alias("e"), F.col("d.source").eqNullSafe(F.col("e.source")) & (_slice(F.col("place")) == F.col("slice")))
     places = near.groupBy("d.source", "place").agg(F.sum("d.size").alias("size"))
     last = _where_rest_ends(places, ending.select("source", "rest"), "place")
-    last = last.select("source", F.col("place").alias("last_place"), (F.col("rest") / F.col("size")).alias("last_part"))
+    last = last.select("source", F.col("place").alias("last_place"), (F.col("rest") / F.col("size")).alias("last_part"), F.col("rest").alias("last_rest"))
     found = plan.alias("s").join(last.alias("l"), F.expr("s.source <=> l.source"), "left")
-    return stored(found.select("s.source", "source_size", "target", "whole", "last_place", "last_part"), "mixing_plan")
+    first = (F.col("last_rest") == F.col("s.rest")).alias("last_is_first")
+    return stored(found.select("s.source", "source_size", "target", "whole", "last_place", "last_part", first), "mixing_plan")
 
 
 def _once_more(size: Column) -> Column:
@@ -113,17 +116,14 @@ def mix(docs: DataFrame, share: float = 1.5, most_epochs: float = 2.0, weights:
 def mixed_documents(docs: DataFrame, share: float = 1.5, most_epochs: float = 2.0, weights: tuple = WEIGHTS, seed: int = 1) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as they are taken, with their columns.
 
-    The one document per source that is taken in part has that many of its first words
-    as its text there.  Documents without words are in the mix once per whole repetition.
+    Texts are never cut.  The one document per source at which the target is reached is
+    taken whole or not at all, whichever is nearer to the target, but always if the
+    source had no text in the mix without it.
     """
     plan = mixing_plan(stored(_sized(docs, seed), "sized_documents").select("source", "place", "size"), share, most_epochs, weights)
     rows = docs.select(F.struct("*").alias("row"), seeded_place(F.col("doc_id"), seed).alias("place"))
     planned = rows.join(broadcast_if_small(plan).alias("p"), F.expr("row.source <=> p.source"))
-    here = F.col("place") == F.col("last_place")
-    part = F.when(here & (F.col("last_part") < 1), F.size(words(F.col("row.text"))))
-    extra = F.when((F.col("place") < F.col("last_place")) | (here & ((F.col("last_part") >= 1) | (F.round(F.col("last_part") * part) > 0))), 1).otherwise(0)
-    copies = F.col("whole").cast("int") + extra
-    repeated = planned.where(copies > 0).select("*", part.alias("part"), F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
-    cut = F.array_join(F.slice(words(F.col("row.text")), F.lit(1), F.round(F.col("last_part") * F.col("part")).cast("int")), " ")
-    text = F.when((F.col("copy") > F.col("whole")) & F.col("part").isNotNull(), cut).otherwise(F.col("row.text"))
-    return repeated.select(*[text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    last = (F.col("place") == F.col("last_place")) & ((F.col("last_part") >= 0.5) | F.col("last_is_first") & (F.col("whole") == 0))
+    copies = F.col("whole").cast("int") + F.when((F.col("place") < F.col("last_place")) | last, 1).otherwise(0)
+    repeated = planned.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies)))
+    return repeated.select(*[F.col("row")[c].alias(c) for c in docs.columns])
