@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without article text, whatever is in them.
-OTHER = set("nav footer aside script style noscript template head title iframe object svg canvas select button dialog menu audio video map".split())
+OTHER = set("nav footer aside script style noscript template head title iframe object svg canvas select textarea datalist button dialog menu audio video map".split())
 # Elements that delimit regions.
 REGION = set("body article main section div td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -40,6 +40,8 @@ OTHER_NAMES = set(
     "popup promo promoted related recommended replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription tags toolbar widget".split()
 )
+# Words that leave no doubt: such a block is part of the article only if it holds its title or most of the text.
+CERTAIN_NAMES = set("ad ads advert adverts advertisement advertising comments consent cookie cookies footer newsletter notice notices popup share sharing sponsored subscribe".split())
 # Beside these words "header" means the head of the article, not of the site.
 ARTICLE_NAMES = set("article blog content entry post section story text title".split())
 COMMENT_NAMES = {"comment", "comments", "reply", "related", "promo"}
@@ -76,6 +78,19 @@ class _Open:
     within: frozenset[str] = frozenset()
 
 
+def is_certain(tag: str, attrs: list) -> bool:
+    """Whether the names of an element say that it is an advert, a notice, a footer or readers' comments."""
+    if tag in NEVER_DOUBTED:
+        return False
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            certain = {"comments"} if tag == "section" and key == "id" else CERTAIN_NAMES
+            # A word of the name or the last part of it: "user-comments", but not "has-ads" or "cookie-recipes".
+            if any((words := _names(name)) and words[-1] in certain and words[0] not in ("has", "with", "no") for name in value.lower().split()):
+                return True
+    return False
+
+
 def hints(tag: str, attrs: list, inside: bool) -> bool:
     """Whether the names of an element hint at something else than the article; ``inside`` one, its header belongs to it."""
     if tag in NEVER_DOUBTED:
@@ -102,6 +117,7 @@ class PageLines(HTMLParser):
         self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}
         # Elements that may be something else, by number: whether their names say so, or only that they are forms.
         self.doubted: list[bool] = []
+        self.certain: set[int] = set()
         self.lines: list[Line] = []
         self.fresh = True
 
@@ -124,9 +140,12 @@ class PageLines(HTMLParser):
         # An article within an article is a comment on it, if it is named so.
         other = outer.other or tag in OTHER or hidden or tag == "article" and hinted and "article" in outer.within
         doubts = outer.doubts
-        if hinted or tag == "form":
+        certain = is_certain(tag, attrs)
+        if hinted or certain or tag == "form":
             doubts += (len(self.doubted),)
-            self.doubted.append(hinted)
+            if certain:
+                self.certain.add(len(self.doubted))
+            self.doubted.append(hinted or certain)
         region = outer.region
         if tag in REGION:
             region = len(self.above)
@@ -194,6 +213,8 @@ def main_text(html: str) -> str:
     """The text of the article of a page: its blocks in order, joined by single spaces."""
     page = PageLines()
     page.feed(html)
+    if page.rawdata.startswith("<!--"):  # a comment without an end goes on to the end of the page
+        page.rawdata = ""
     page.close()
     texts = [" ".join("".join(line.parts).split()) for line in page.lines]
     lines = [(line, text) for line, text in zip(page.lines, texts) if text and not line.other]
@@ -211,7 +232,7 @@ def main_text(html: str) -> str:
     marked = any(around[line.region] & page.articles.keys() and not named.intersection(line.doubts) for line, _ in lines)
     total = sum(len(text) for _, text in lines)
     most = {d for d, length in held.items() if 2 * length >= total}
-    beside_article = {d for d in named if d not in most or marked and d not in with_title}
+    beside_article = {d for d in named if d not in most or (marked or d in page.certain) and d not in with_title}
     marks = {r: tag for r, (tag, doubts) in page.articles.items() if not beside_article.intersection(doubts)}
     clear = np.array([not beside_article.intersection(line.doubts) for line, _ in lines])
     if not clear.any():
@@ -226,6 +247,7 @@ def main_text(html: str) -> str:
     regions = article_regions(marks, [(around[line.region], len(text)) for (line, text), chosen in zip(lines, content) if chosen])
     # Doubted elements stay in the article if any of their lines is running text.
     empty = set(range(len(page.doubted))).difference(most - beside_article, *[line.doubts for (line, _), ratio in zip(lines, ratios) if ratio >= least])
+    empty |= page.certain - with_title - (most - beside_article)
     kept = [bool(around[line.region] & regions) and not empty.intersection(line.doubts) for line, _ in lines]
     if not any(kept):
         kept = content.tolist()

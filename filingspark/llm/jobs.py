@@ -1,7 +1,8 @@
-"""The operators applied to the tables of a folder: ``documents``, ``pages`` and ``labels``.
+"""The operators applied to the tables of a folder: ``documents``, ``pages``,
+``labels`` and ``embeddings``.
 
 Each function takes the session and the folder and returns one row per document,
-page or piece.
+page, piece or pair.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.llm import exact_dedup, html_text, mixing, packing, quality, secrets, simhash, token_counts, token_files, toxicity
+from filingspark.llm import exact_dedup, hard_negatives, html_text, jaccard, mixing, packing, quality, secrets, simhash, token_counts, token_files, toxicity, whitening
 from filingspark.llm.tokens import tokenizer_path
+from filingspark.llm.vectors import is_finite
 from filingspark.plans.lineage import new_work_dir
 from filingspark.sources.tables import read_table
 
@@ -88,3 +90,24 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
     return mixing.mix(_documents(spark, folder, "source")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every anchor: an embedding whose id is
+    divisible by 50.  Every seventh label is moved on by one, as noise."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda c: F.floor(256 * c.cast("double")).cast("double"))
+    vectors = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    return hard_negatives.hard_negatives(vectors.select("vec_id", moved.alias("label"), whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, its entries as whole numbers of 1/64."""
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    return whitening.whitened_components(vectors.select("vec_id", whole.alias("vector")), 32)
+
+
+def alike_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 85 percent of their shingles of four words."""
+    return jaccard.alike_documents(_documents(spark, folder), shingle=4, percent=85)

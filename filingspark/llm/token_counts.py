@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from filingspark.llm.text import whole_text
-from filingspark.llm.tokens import BYTE_PATTERN, MEMO_WORDS, ByteTokens
+from filingspark.llm.tokens import BYTE_PATTERN, MEMO_LENGTH, MEMO_WORDS, ByteTokens
 
 # A stretch is white space and the characters up to the next white space.  No
 # token reaches over its start, whatever the text before it is.
 STRETCH = r"\s*\S+|\s+"
+# Up to so many bytes, encoding each prefix of a piece is quicker than looking for its last token.
+SHORT_PIECE = 32
 
 
 class PrefixCounts(dict):
@@ -40,6 +42,7 @@ class PrefixCounts(dict):
         super().__init__()
         self.tokens = ByteTokens(path)
         self.longest = max(map(len, self.tokens.ranks))
+        self.sizes = {rank: len(token) for token, rank in self.tokens.ranks.items()}
         self.stretches = regex.compile(STRETCH).findall
         self.pieces = regex.compile(BYTE_PATTERN).findall
         self.space = regex.compile(r"\s").match
@@ -59,6 +62,11 @@ class PrefixCounts(dict):
     def _piece(self, piece: bytes) -> list[int]:
         """Counts of all byte prefixes of a piece that the pattern leaves whole."""
         ranks, last, counts = self.tokens.ranks, [b""], [0]
+        if len(piece) <= SHORT_PIECE:
+            encode = self.tokens.merges._encode_single_piece
+            for end in range(1, len(piece) + 1):
+                counts.append(counts[end - self.sizes[encode(piece[:end])[-1]]] + 1)
+            return counts[1:]
         for end in range(1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
@@ -86,7 +94,9 @@ class PrefixCounts(dict):
                 own[0] = self._piece(stretch[: len(counts) + 1].encode())[-1]
             counts += own
             before += at[-1]
-        found = self[stretch] = array("h", map(int.__sub__, counts, [0, *counts])).tobytes()
+        found = array("h", map(int.__sub__, counts, [0, *counts])).tobytes()
+        if len(stretch) <= MEMO_LENGTH:
+            self[stretch] = found
         return found
 
     def changes(self, text: str) -> np.ndarray:

@@ -26,6 +26,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
 # Words kept per process with their ids; beyond that the memory starts afresh.
 MEMO_WORDS = 400_000
+# Longer words are encoded each time: text without spaces would fill the memory.
+MEMO_LENGTH = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -98,7 +100,9 @@ class WordTokens(dict):
             ids, merge = [], self.merges._encode_single_piece
             for piece in self.ascii_pieces(word.lower()) if word.isascii() else self._unicode_pieces(word.decode()):
                 ids += merge(piece + b"\0")
-        found = self[word] = array("I", ids).tobytes()
+        found = array("I", ids).tobytes()
+        if len(word) <= MEMO_LENGTH:
+            self[word] = found
         return found
 
     def _unicode_pieces(self, word: str) -> list[bytes]:
