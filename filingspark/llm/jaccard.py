@@ -115,8 +115,9 @@ def _candidates_only(sets: DataFrame, percent: int) -> DataFrame:
     own = stored(owners.groupBy("id").agg(F.count("*").alias("own")), "own_tokens")
     # A partner's prefix may be the shorter one, as the partner may be smaller.
     shared = F.col("n") - least + needed(least) - F.col("own")
-    hopeless = sets.select("id", "n").join(own, "id").where(shared < needed(_least_common(least, percent))).select("id").distinct()
-    return lookup_join(sets, stored(hopeless, "sets_of_their_own"), "id", "left_anti")
+    left = sets.select("id", "n").distinct().join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    left = stored(left.where(shared >= needed(_least_common(least, percent))).select("id"), "sets_with_shared_tokens")
+    return lookup_join(sets, left, "id", "left_semi")
 
 
 def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
@@ -124,7 +125,7 @@ def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
     each = sets.select("id", "n", F.explode("tokens").alias("token"))
     counts = stored(each.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "shared_tokens")
     ordered = F.array_sort(F.collect_list(F.struct("sets", "token")))
-    prefixes = lookup_join(each, counts, "token", "inner").groupBy("id", "n").agg(ordered.alias("t"))
+    prefixes = each.join(counts, "token").groupBy("id", "n").agg(ordered.alias("t"))
 
     @arrow_udf("array<bigint>")
     def signatures(sizes: pa.Array, tokens: pa.Array, counts: pa.Array) -> pa.Array:
@@ -134,7 +135,7 @@ def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
     found = prefixes.select("id", "n", F.explode(signatures("n", F.col("t.token"), F.col("t.sets"))).alias("signature"))
     found = stored(found, "signatures")
     shared = stored(found.groupBy("signature").count().where("count > 1").select("signature"), "shared_signatures")
-    return stored(lookup_join(found, shared, "signature", "inner"), "looked_up")
+    return stored(found.join(shared, "signature"), "looked_up")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
