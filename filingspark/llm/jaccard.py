@@ -121,7 +121,7 @@ def _candidates_only(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
-    """Signatures that several sets have: ``signature``, id and n."""
+    """Signatures that several sets have: ``signature``, id, n and ``k``, the set's tokens that others have too."""
     each = sets.select("id", "n", F.explode("tokens").alias("token"))
     counts = stored(each.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "shared_tokens")
     ordered = F.array_sort(F.collect_list(F.struct("sets", "token")))
@@ -132,7 +132,7 @@ def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
         each = zip(sizes.to_pylist(), tokens, counts)
         return pa.array([_signatures(n, t.values.to_numpy(), c.values.to_numpy(), percent) for n, t, c in each], pa.list_(pa.int64()))
 
-    found = prefixes.select("id", "n", F.explode(signatures("n", F.col("t.token"), F.col("t.sets"))).alias("signature"))
+    found = prefixes.select("id", "n", F.size("t").cast("bigint").alias("k"), F.explode(signatures("n", F.col("t.token"), F.col("t.sets"))).alias("signature"))
     found = stored(found, "signatures")
     shared = stored(found.groupBy("signature").count().where("count > 1").select("signature"), "shared_signatures")
     return stored(found.join(shared, "signature"), "looked_up")
@@ -150,22 +150,32 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (``node``, ``root``) of the sets that are alike, among those with a signature in common."""
     spark, links = members.sparkSession, None
     roots = spark.createDataFrame([], "node bigint, root bigint")
-    sizes_fit = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+    def can_be_alike(n: str, k: str, other_n: str, other_k: str) -> Column:
+        """At most the tokens that either has in common with any set can be common to both."""
+        most = F.least(k, other_k)
+        return 100 * most >= percent * (F.col(n) + F.col(other_n) - most)
+
     for turn in range(HUB_ROUNDS + 1):
         rooted = lookup_join(members.withColumnRenamed("id", "node"), roots, "node").withColumn("root", F.coalesce("root", "node"))
-        several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "root")).alias("hub"))
+        # First the set with the fewest tokens of its own: most likely the text that the others were made from.
+        place = F.xxhash64("node", F.lit(turn)) if turn else F.col("n") - F.col("k")
+        several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(place.alias("place"), "node", "n", "k", "root")).alias("hub"))
         several = stored(several.where("low < high").select("signature", "hub.*"), "open_signatures")
         if several.isEmpty():
             break
         if turn < HUB_ROUNDS:
-            other = several.select("signature", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root"))
-            met = rooted.join(other, "signature").where((F.col("root") != F.col("hub_root")) & sizes_fit(F.col("n"), F.col("hub_n")))
+            other = several.select("signature", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("k").alias("hub_k"), F.col("root").alias("hub_root"))
+            met = rooted.join(other, "signature").where((F.col("root") != F.col("hub_root")) & can_be_alike("n", "k", "hub_n", "hub_k"))
             pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         else:
             left = stored(rooted.join(several.select("signature"), "signature", "left_semi"), "not_linked_yet")
-            other = left.select("signature", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-            apart = (F.col("root") < F.col("other_root")) & sizes_fit(F.col("n"), F.col("m"))
-            pairs = left.join(other, "signature").where(apart).select(F.col("node").alias("a"), "b")
+            left = stored(left.join(left.groupBy("node").agg(F.collect_list("signature").alias("all")), "node"), "not_linked_yet")
+            other = left.select("signature", F.col("all").alias("other_all"), F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("k").alias("other_k"), F.col("root").alias("other_root"))
+            apart = (F.col("root") < F.col("other_root")) & can_be_alike("n", "k", "other_n", "other_k")
+            # Two sets that have several signatures in common are compared at the first one alone.
+            at_first = F.array_min(F.array_intersect("all", "other_all")) == F.col("signature")
+            pairs = left.join(other, "signature").where(apart & at_first).select(F.col("node").alias("a"), "b")
         new = _alike(stored(pairs.distinct(), "pairs"), sets, percent)
         links = stored(new if links is None else links.unionByName(new), "alike")  # of all rounds
         roots = connected_components(links)
