@@ -76,12 +76,12 @@ def _least_common(size, percent: int):
     return F.floor(up / 100) if isinstance(size, Column) else up // 100
 
 
-def _signatures(size: int, tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+def _signatures(size: int, tokens: np.ndarray, counts: np.ndarray, percent: int, least: int) -> np.ndarray:
     """What a set is looked up by: its rare prefix tokens, and pairs of frequent ones of one class.
 
     ``tokens`` are those that other sets have too, in the common order.  The number of
     classes follows the size of the smaller set of a pair, rounded down to a power of two, so a
-    set may need those of two sizes.
+    set may need those of two sizes.  ``least`` tokens at least are common to it and an alike set.
     """
     found = []
     own = size - len(tokens)
@@ -90,7 +90,7 @@ def _signatures(size: int, tokens: np.ndarray, counts: np.ndarray, percent: int)
         classes = max(1, smallest * (100 - percent) // 100 // PER_CLASS)
         if _least_common(smallest, percent) <= classes:
             classes = 0  # such sets may have a single token in common
-        prefix = size - _least_common(size, percent) + 1 + classes - own
+        prefix = size - least + 1 + classes - own
         few, often = tokens[: max(prefix, 0)], (counts[: max(prefix, 0)] > RARE) & (classes > 0)
         found.append(few[~often])
         many = few[often]
@@ -121,19 +121,27 @@ def _candidates_only(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
-    """Signatures that several sets have: ``signature``, id, n and ``k``, the set's tokens that others have too."""
+    """Signatures that several sets have: ``signature``, id, n, ``k``, the set's tokens that others have
+    too, and ``early``, whether the signature can find sets that are not smaller."""
     each = sets.select("id", "n", F.explode("tokens").alias("token"))
     counts = stored(each.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "shared_tokens")
     ordered = F.array_sort(F.collect_list(F.struct("sets", "token")))
     prefixes = each.join(counts, "token").groupBy("id", "n").agg(ordered.alias("t"))
 
-    @arrow_udf("array<bigint>")
+    @arrow_udf("array<struct<signature: bigint, early: boolean>>")
     def signatures(sizes: pa.Array, tokens: pa.Array, counts: pa.Array) -> pa.Array:
-        each = zip(sizes.to_pylist(), tokens, counts)
-        return pa.array([_signatures(n, t.values.to_numpy(), c.values.to_numpy(), percent) for n, t, c in each], pa.list_(pa.int64()))
-
-    found = prefixes.select("id", "n", F.size("t").cast("bigint").alias("k"), F.explode(signatures("n", F.col("t.token"), F.col("t.sets"))).alias("signature"))
-    found = stored(found, "signatures")
+        found, early, ends = [], [], [0]
+        for n, t, c in zip(sizes.to_pylist(), tokens, counts):
+            set_ = n, t.values.to_numpy(), c.values.to_numpy(), percent
+            found.append(_signatures(*set_, _least_common(n, percent)))
+            # With sets that are not smaller, it has more tokens in common, so a shorter prefix will do.
+            early.append(np.isin(found[-1], _signatures(*set_, -(-2 * percent * n // (100 + percent)))))
+            ends.append(ends[-1] + len(found[-1]))
+        columns = [pa.array(np.concatenate(some)) for some in (found, early)] if found else [pa.array([], pa.int64()), pa.array([], pa.bool_())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names=["signature", "early"]))
+
+    found = prefixes.select("id", "n", F.size("t").cast("bigint").alias("k"), F.explode(signatures("n", F.col("t.token"), F.col("t.sets"))).alias("s"))
+    found = stored(found.select("id", "n", "k", "s.*"), "signatures")
     shared = stored(found.groupBy("signature").count().where("count > 1").select("signature"), "shared_signatures")
     return stored(found.join(shared, "signature"), "looked_up")
 
@@ -170,12 +178,10 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         else:
             left = stored(rooted.join(several.select("signature"), "signature", "left_semi"), "not_linked_yet")
-            left = stored(left.join(left.groupBy("node").agg(F.collect_list("signature").alias("all")), "node"), "not_linked_yet")
-            other = left.select("signature", F.col("all").alias("other_all"), F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("k").alias("other_k"), F.col("root").alias("other_root"))
+            other = left.select("signature", F.col("early").alias("other_early"), F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("k").alias("other_k"), F.col("root").alias("other_root"))
             apart = (F.col("root") < F.col("other_root")) & can_be_alike("n", "k", "other_n", "other_k")
-            # Two sets that have several signatures in common are compared at the first one alone.
-            at_first = F.array_min(F.array_intersect("all", "other_all")) == F.col("signature")
-            pairs = left.join(other, "signature").where(apart & at_first).select(F.col("node").alias("a"), "b")
+            in_reach = (F.col("early") | (F.col("n") > F.col("other_n"))) & (F.col("other_early") | (F.col("other_n") > F.col("n")))
+            pairs = left.join(other, "signature").where(apart & in_reach).select(F.col("node").alias("a"), "b")
         new = _alike(stored(pairs.distinct(), "pairs"), sets, percent)
         links = stored(new if links is None else links.unionByName(new), "alike")  # of all rounds
         roots = connected_components(links)
