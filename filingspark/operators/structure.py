@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from filingspark import layout
 from filingspark.functions.text import attribute, decoded, encoded
 from filingspark.operators.joins import join_unique
+from filingspark.sources.markup import without_sections
 from filingspark.sources.xml_lines import CORRUPT, XmlLinesDocument, parse_xml, start_tag_pattern
 
 _TAG = r"<(/?)([^\s<>/!?=\"']+)((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*(/?)>"
@@ -73,7 +74,7 @@ def unit_findings(text: Column, outer: Column) -> Column:
 def schema_drift(doc: XmlLinesDocument) -> DataFrame:
     """Counts of unknown elements and attributes in well-formed records."""
     good = doc.records.where(~F.col("malformed")).select("file_name", "cli_seq")
-    body = F.substring_index(F.col("text"), f"</{doc.root_tag}>", 1)
+    body = F.substring_index(without_sections(F.col("text")), f"</{doc.root_tag}>", 1)
     units = doc.units.where(F.col("kind").isNotNull() & (F.col("cli_seq") > 0)).select(
         "file_name",
         F.col("cli_seq").cast("int").alias("cli_seq"),
@@ -95,7 +96,7 @@ def repeated_children(doc: XmlLinesDocument, loss_attrs: list[str] | None = None
     body = F.regexp_replace(F.substring_index(F.col("text"), f"</{doc.root_tag}>", 1), rf"</{doc.record_tag}>\s*$", "")
     parsed = parse_xml(F.concat(F.lit("<U>"), body, F.lit("</U>")), wrapped)
     ops = join_unique(
-        doc.child_units.select("file_name", "cli_seq", "op_seq", "text"),
+        doc.child_units.select("file_name", "cli_seq", "op_seq", without_sections(F.col("text")).alias("text")),
         doc.records.where(~F.col("malformed")).select("file_name", "cli_seq", "op_base"),
         ["file_name", "cli_seq"],
         "inner",
@@ -211,7 +212,7 @@ def xsd_check(doc: XmlLinesDocument, xsd_path: str) -> DataFrame:
     A record start tag is checked alone; an operation unit is checked inside
     a bare ``<Cli>`` wrapper, which also catches unknown siblings.
     """
-    body = F.substring_index(F.col("text"), f"</{doc.root_tag}>", 1)
+    body = F.substring_index(without_sections(F.col("text")), f"</{doc.root_tag}>", 1)
     inner = F.regexp_replace(body, rf"</{doc.record_tag}>\s*$", "")
     tag = F.regexp_extract(body, r"^(<Cli(?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*)/?>", 1)
     candidate = F.when(F.col("kind") == "R", F.concat(tag, F.lit("/>"))).otherwise(

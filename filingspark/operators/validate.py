@@ -17,6 +17,7 @@ from filingspark import config, layout
 from filingspark.operators.accounts import is_blocked_record
 from filingspark.operators.joins import broadcast_if_small, join_unique, lookup_join
 from filingspark.plans.lineage import cut_lineage
+from filingspark.sources.markup import without_sections
 from filingspark.sources.xml_lines import XmlLinesDocument
 
 RULES = {
@@ -58,7 +59,7 @@ class Deliveries:
     def operations(self) -> DataFrame:
         """One row per Op element: file, op_seq, cli_seq, Cd, parsed op, raw text."""
         ops = self.doc.child_units.select(
-            "file_name", "cli_seq", F.col("op_seq").cast("long").alias("op_seq"), "op", "text"
+            "file_name", "cli_seq", F.col("op_seq").cast("long").alias("op_seq"), "op", without_sections(F.col("text")).alias("text")
         )
         return join_unique(ops, self.clients, ["file_name", "cli_seq"], "left").withColumn(
             "runoff_file", F.startswith(F.col("file_name"), F.lit("runoff"))

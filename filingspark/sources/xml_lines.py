@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from filingspark import layout
 from filingspark.operators.joins import broadcast_if_small, join_unique
 from filingspark.plans.lineage import checkpoint_root_or_none, new_work_dir
+from filingspark.sources.markup import hide_sections, shown, without_sections
 
 CORRUPT = "_corrupt_record"
 _XML_OPTIONS = {
@@ -69,9 +70,6 @@ def start_tag_pattern(tag: str) -> str:
     )
 
 
-# Not inside a comment: no comment end follows in the line before the next comment start.
-_OUTSIDE_COMMENT = r"(?!(?:(?!<!--).)*-->)"
-_END_COMMENTS = r"\s*(?:<!--(?:(?!-->)[\s\S])*-->\s*)*$"
 
 
 def choose_block_size(lines: DataFrame) -> int:
@@ -91,8 +89,8 @@ def block_offsets(lines: DataFrame, block: int, record_tag: str, child_tag: str)
     counts = lines.select(
         "file_name",
         F.floor(F.col("line_no") / F.lit(block)).alias("block"),
-        F.regexp_count(F.col("line"), F.lit(rf"<{record_tag}(?:[\s/>]|$){_OUTSIDE_COMMENT}")).alias("nr"),
-        F.regexp_count(F.col("line"), F.lit(rf"<{child_tag}(?:[\s/>]|$){_OUTSIDE_COMMENT}")).alias("nc"),
+        F.regexp_count(F.col("line"), F.lit(rf"<{record_tag}(?:[\s/>]|$)")).alias("nr"),
+        F.regexp_count(F.col("line"), F.lit(rf"<{child_tag}(?:[\s/>]|$)")).alias("nc"),
     )
     totals = counts.groupBy("file_name", "block").agg(F.sum("nr").alias("n_cli"), F.sum("nc").alias("n_op"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +119,8 @@ def split_units(
     break precedes every line after the first).
     """
     block = lines_per_block or choose_block_size(lines)
-    split_re = rf"(?=<(?:{record_tag}|{child_tag})(?:[\s/>]|$){_OUTSIDE_COMMENT})"
+    lines = hide_sections(lines.select("file_name", "line_no", "line"), block)
+    split_re = rf"(?=<(?:{record_tag}|{child_tag})(?:[\s/>]|$))"
     rec_prefix = f"<{record_tag}"
 
     pieces = lines.select(
@@ -189,7 +188,7 @@ def split_units(
             ).alias("text"),
         )
     )
-    return whole.unionByName(stitched)
+    return whole.unionByName(stitched).withColumn("text", shown(F.col("text")))
 
 
 def _cut_root_end(text: Column, root_tag: str) -> Column:
@@ -242,8 +241,9 @@ class XmlLinesDocument:
         only the columns they need, so the text is cut and parsed once.
         """
         body = _cut_root_end(F.col("text"), self.root_tag)
-        closes = body.rlike(rf"</{self.record_tag}>{_END_COMMENTS}")
-        inner = F.regexp_replace(body, rf"</{self.record_tag}>{_END_COMMENTS}", "")
+        tags = without_sections(body)
+        closes = tags.rlike(rf"</{self.record_tag}>\s*$")
+        inner = F.regexp_replace(tags, rf"</{self.record_tag}>\s*$", "")
         wrapped = T.StructType([T.StructField(self.child_tag, self.child_schema)])
         is_r = F.col("kind") == "R"
         is_c = (F.col("kind") == "C") & (F.col("cli_seq") > 0)
@@ -314,8 +314,9 @@ class XmlLinesDocument:
         names = [f.name[1:] for f in self.root_schema.fields]
         if "units" in vars(self):
             return self.units.where(F.col("unit_seq") == 0).select("file_name", *[F.col(f"head._{n}").alias(n) for n in names])
-        starts = F.col("line").rlike(rf"<(?:{self.record_tag}|{self.child_tag})(?:[\s/>]|$){_OUTSIDE_COMMENT}")
-        first = self._stored(self.lines.groupBy("file_name").agg(F.min(F.when(starts, F.col("line_no"))).alias("first")), "first_records")
+        starts = F.col("line").rlike(rf"<(?:{self.record_tag}|{self.child_tag})(?:[\s/>]|$)")
+        visible = hide_sections(self.lines, self.lines_per_block or _MIN_BLOCK)
+        first = self._stored(visible.groupBy("file_name").agg(F.min(F.when(starts, F.col("line_no"))).alias("first")), "first_records")
         top = self.lines.join(broadcast_if_small(first), "file_name").where(F.coalesce(F.col("line_no") <= F.col("first"), F.lit(True)))
         prologs = split_units(top, self.record_tag, self.child_tag, _MAX_BLOCK).where(F.col("unit_seq") == 0)
         parsed = prologs.select("file_name", self._root_tag(F.col("text")).alias("h"))

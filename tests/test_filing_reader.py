@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from filingspark.operators import structure, validate
 from filingspark.plans import jobs
+from filingspark.plans.lineage import new_work_dir
 from filingspark.sources.xml_lines import XmlLinesDocument
 from filingspark.sources import tables
 from tests import brute
@@ -103,6 +105,49 @@ def test_hand_made_document_edge_cases(spark):
         assert doc.headers.first().CNPJ == "1&2"
 
 
+def test_comments_and_cdata_hold_no_records(spark):
+    # Made-up document: sections of several lines that hold what looks like records and operations.
+    text = [
+        '<Doc3040 DtBase="2026-05"><!-- before <Cli Cd="0">',
+        ' <Cli Cd="00"/> -->',
+        ' <Cli Cd="1"><Op IPOC="A"/><!-- <Op IPOC="old">',
+        '  <Op IPOC="older"/>',
+        '  ]]> </Op></Cli> --><Op IPOC="B"><!-- x --></Op></Cli><!-- <Cli Cd="gone">',
+        '',
+        '  <Op IPOC="gone"/></Cli>',
+        ' --> <!-- again --> <Cli Cd="2">',
+        '  <Op IPOC="C"><Obs><![CDATA[ <Op IPOC="text"> --> <!--',
+        '   <Cli ]]></Obs></Op>',
+        ' </Cli><!-- end -->',
+        ' <Cli Cd="3"><Op IPOC="D"/></Cli><!-- <Cli Cd="4"/> --><Cli Cd="5"/>',
+        '</Doc3040>',
+    ]
+    lines = spark.createDataFrame([("doc_20260531.xml", i, t) for i, t in enumerate(text, start=1)], "file_name string, line_no long, line string")
+    for block in (1, 2, 5, 100):
+        doc = XmlLinesDocument(lines, lines_per_block=block)
+        recs = [(r.cli_seq, r.Cd, r.op_count, r.malformed) for r in doc.records.orderBy("cli_seq").collect()]
+        assert recs == [(1, "1", 2, False), (2, "2", 1, False), (3, "3", 1, False), (4, "5", 0, False)]
+        assert sorted(r.op._IPOC for r in doc.operations.collect() if r.op) == ["A", "B", "C", "D"]
+        whole = "".join(r.text for r in doc.raw_units.orderBy("unit_seq").collect())
+        assert whole == "\n" + "\n".join(text)
+
+
+def test_comments_change_no_check(spark):
+    # Made-up delivery; the second has comments that name elements, amounts and attributes.
+    op = '<Op IPOC="12345678A" Contrt="1"><Venc v110="300.00"/>{}<ContInstFinRes4966 EstInstFin="1"><Estagio Motivo="1" DtAlocacao="2026-05-01"/></ContInstFinRes4966></Op>'
+    noise = '<!-- <Inf Tp="0301"/><Venc v110="-250.00"/><Foo bar="1"/> -->'
+    found = []
+    for part in ("", noise):
+        text = ["<Doc3040>", f'<Cli Cd="1">{part}', op.format(part), f"</Cli>{part}", "</Doc3040>"]
+        lines = spark.createDataFrame([("primary.xml", i, t) for i, t in enumerate(text, start=1)], "file_name string, line_no long, line string")
+        delivered, doc = validate.Deliveries(lines), XmlLinesDocument(lines)
+        results = [validate.check_child_order(delivered), validate.check_min_exposure(delivered), structure.schema_drift(doc), structure.repeated_children(doc)]
+        results.append(structure.xsd_check(doc, structure.write_xsd(spark, new_work_dir(spark, "xsd") + "/layout.xsd", structure.layout_xsd("Cli"))))
+        found.append([[tuple(map(str, r)) for r in df.collect()] for df in results])
+    assert found[0] == found[1]
+    assert found[0][:3] == [[], [], []] and found[0][4] == [] and "Motivo='1'" in found[0][3][0][3]
+
+
 def test_hot_record_path_gives_same_operations(spark, small):
     spark.conf.set("filingspark.broadcastLimitBytes", "0")
     spark.conf.set("filingspark.hotKeyRows", "20")
