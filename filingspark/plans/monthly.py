@@ -25,6 +25,7 @@ from filingspark.operators import render, renegotiation, rules, totals
 from filingspark.operators.joins import broadcast_if_small
 from filingspark.plans.credit_register import FACT_COLUMNS, CreditRegister
 from filingspark.sinks import writers
+from filingspark.sources.lookups import path_exists
 
 AUDIT_HEADER = "Cd;CD_2_alterado"
 SUMMARY_SECTIONS = {"FIS": "TOTAL FIS", "RUNON": "TOTAL RUNON", "RUNOFF": "TOTAL RUNOFF"}
@@ -68,9 +69,9 @@ class MonthlyRun:
     """Runs the register over ``folder`` into ``out_root``.
 
     Several months can share ``out_root``: a run reads and replaces only its own
-    reporting dates.  With ``resume`` a stage that a run with the same inputs and
-    parameters finished is read instead of recomputed, so a stopped run restarts
-    where it stopped.
+    reporting dates.  With ``resume`` a stage is read instead of recomputed where its data
+    come from the same input files and parameters, so a stopped run restarts where it
+    stopped.  What the data of a date come from is noted beside them, date by date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, out_root: str, config: cfg.RunConfig | None = None, resume: bool = False):
@@ -87,17 +88,32 @@ class MonthlyRun:
         found = self.register.dates.select("dt_data").where("dt_data is not null").distinct().collect()
         return sorted(str(r["dt_data"]) for r in found)
 
-    def _marker(self, stage: str) -> str:
-        """Folder that exists once a run with these inputs and parameters has finished the stage."""
-        identity = hashlib.sha256(repr((self.folder, self.config)).encode()).hexdigest()[:16]
-        return self.out.path(f"work/stages/{stage}-{identity}")
+    @cached_property
+    def _origin(self) -> str:
+        """Fingerprint of the run's parameters and of its input files: their names, sizes and times."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        files, found = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listFiles(folder, True), []
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr((self.config, sorted(found))).encode()).hexdigest()
+
+    def _note(self, stage: str, origin: str) -> None:
+        notes = self.spark.createDataFrame([(origin, date) for date in self.dates], "origin string, dt_data string")
+        writers.write_partitioned(notes.coalesce(1), self.out.path(f"work/stages/{stage}"), ["dt_data"], "text")
 
     def _finished(self, stage: str) -> bool:
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self._marker(stage), "_SUCCESS"))
-        return self.resume and done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done)
-
-    def _finish(self, stage: str) -> None:
-        self.spark.range(1).select(F.lit(f"{self.folder} {self.config}").alias("run")).write.mode("overwrite").text(self._marker(stage))
+        path = self.out.path(f"work/stages/{stage}")
+        if not self.resume or not path_exists(self.spark, path):
+            return False
+        notes = self.spark.read.schema("origin string, dt_data string").text(path).where(F.col("dt_data").isin(self.dates))
+        return sorted(map(tuple, notes.collect())) == sorted((self._origin, date) for date in self.dates)
+
+    def _write_stage(self, stage: str, rows: DataFrame, path: str) -> None:
+        """Replaces the run's dates; while that goes on, their data count as nobody's."""
+        self._note(stage, "being written")
+        writers.replace_dates(rows, path, self.dates)
+        self._note(stage, self._origin)
 
     # -- entry point one ----------------------------------------------------
     def normalized(self) -> DataFrame:
@@ -105,9 +121,8 @@ class MonthlyRun:
         work = self.register.work_rows
         path = self.out.normalized
         if not self._finished("normalized"):
-            writers.write_partitioned(work, path, ["dt_data"])
+            self._write_stage("normalized", work, path)
             renegotiation.warn_if_empty(self.register.health().first())
-            self._finish("normalized")
         stored = self.spark.read.schema(work.schema).parquet(path).select(*work.columns)
         return stored.where(F.col("dt_data").isin(self.dates))
 
@@ -119,8 +134,7 @@ class MonthlyRun:
         path = self.out.quarantine
         bad = self.register.doc.malformed_units.join(self.register.dates.select("file_name", "dt_data"), "file_name")
         if not self._finished("quarantine"):
-            writers.replace_dates(bad, path, self.dates)
-            self._finish("quarantine")
+            self._write_stage("quarantine", bad, path)
         return self.spark.read.schema(bad.schema).parquet(path).where(F.col("dt_data").isin(self.dates))
 
     # -- branches from the checkpoint -----------------------------------------

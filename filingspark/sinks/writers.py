@@ -26,16 +26,39 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], fmt: str = "par
     writer.save(path)
 
 
-def replace_dates(df: DataFrame, path: str, dates: list[str], keys: list[str] | None = None, fmt: str = "parquet", **options) -> None:
-    """Write the rows of ``dates`` in place of all that ``path`` held for them.
-
-    A date is replaced as a whole, so a rerun leaves no partition of ``keys`` below
-    it behind that it does not produce itself.  Other dates stay as they are.
+def _leaves(spark: SparkSession, path: str, key: str, values: list[str]) -> dict[str, frozenset[str]]:
+    """Part files of each innermost folder below the partitions ``values`` of ``path``."""
+    jvm, found = spark._jvm, {}
+    for value in values:
+        folder = jvm.org.apache.hadoop.fs.Path(path, jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(key, value))
+        fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listFiles(folder, True) if fs.exists(folder) else None
+        while files and files.hasNext():
+            part = files.next().getPath()
+            if part.getName().startswith("part-"):
+                found.setdefault(part.getParent().toString(), set()).add(part.getName())
+    return {leaf: frozenset(parts) for leaf, parts in found.items()}
+
+
+def replace_partitions(df: DataFrame, path: str, key: str, values: list[str], keys: list[str] | None = None, fmt: str = "parquet", **options) -> None:
+    """Write the rows whose ``key`` is among ``values`` in place of all that ``path`` held for them.
+
+    Spark stages the new rows and swaps partitions once all are written, so a run that
+    is stopped while writing leaves the old ones readable.  Then partitions that
+    the run did not produce again are emptied; other values of ``key`` stay as they are.
     """
-    for date in dates:
-        rows = df.where(F.col("dt_data") == date).drop("dt_data")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options).format(fmt)
-        (writer.partitionBy(*keys) if keys else writer).save(os.path.join(path, f"dt_data={date}"))
+    spark, keys = df.sparkSession, keys or []
+    old = _leaves(spark, path, key, values)
+    write_partitioned(df.where(F.col(key).isin(values)), path, [key, *keys], fmt, **options)
+    none = spark.createDataFrame([], df.drop(key, *keys).schema)
+    for leaf, parts in _leaves(spark, path, key, values).items():
+        if parts == old.get(leaf):
+            none.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**options).format(fmt).save(leaf)
+
+
+def replace_dates(df: DataFrame, path: str, dates: list[str], keys: list[str] | None = None, fmt: str = "parquet", **options) -> None:
+    """``replace_partitions`` for reporting dates."""
+    replace_partitions(df, path, "dt_data", dates, keys, fmt, **options)
 
 
 def checkpoint_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:

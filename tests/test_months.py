@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from filingspark.config import RunConfig
 from filingspark.plans.monthly import MonthlyRun
+from filingspark.sinks import writers
 from filingspark.sources.xml_lines import XmlLinesDocument
 
 
@@ -51,6 +54,34 @@ def test_rerun_without_run_off_rows_leaves_no_old_totals(spark, small, tmp_path)
     assert {r["dataset"] for r in sums} == {"FIS", "RUNON"}
 
 
+def test_a_stopped_write_leaves_the_old_dates(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, "20260430", "a"), (2, "20260531", "a"), (3, "20260531", "b")], "n int, dt_data string, part string")
+    writers.replace_dates(rows, path, ["20260430", "20260531"], ["part"])
+    content = lambda: sorted(map(tuple, spark.read.schema(rows.schema).parquet(path).select("n", "dt_data", "part").collect()))
+    before = content()
+    broken = rows.withColumn("n", F.when(F.col("n") == 3, F.raise_error(F.lit("stopped")).cast("int")).otherwise(F.col("n") + 10))
+    with pytest.raises(Exception, match="stopped"):
+        writers.replace_dates(broken, path, ["20260531"], ["part"])
+    assert content() == before
+    writers.replace_dates(rows.where("n = 2").withColumn("n", F.lit(5)), path, ["20260531"], ["part"])
+    assert content() == [(1, "20260430", "a"), (5, "20260531", "a")]
+    writers.replace_dates(rows.limit(0), path, ["20260531"], ["part"])
+    assert content() == [(1, "20260430", "a")]
+
+
+def test_resume_reads_its_own_facts_only(spark, small, tmp_path):
+    root = str(tmp_path / "out")
+    late = RunConfig(as_of=dt.date(2027, 6, 15))  # no renegotiation is recent then
+    matched = lambda run: run.normalized().where("VerificaReneg = '1'").count()
+    first = matched(MonthlyRun(spark, small, root))
+    assert first and matched(MonthlyRun(spark, small, root, late)) == 0
+    again = MonthlyRun(spark, small, root, resume=True)
+    assert not again._finished("normalized") and matched(again) == first
+    assert MonthlyRun(spark, small, root, resume=True)._finished("normalized")
+    assert not MonthlyRun(spark, small, root, late, resume=True)._finished("normalized")
+
+
 @pytest.mark.parametrize("block", [1, 2, 100])
 def test_comments_do_not_break_records(spark, block):
     # Made-up filing: a comment behind a record, and one that looks like an operation.
