@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from filingspark import config as cfg
 from filingspark import layout
-from filingspark.operators import accounts, exposure, filing, ids, renegotiation, rules, totals
+from filingspark.operators import accounts, changes, exposure, filing, ids, renegotiation, rules, totals
 from filingspark.functions.text import lenient_decimal
 from filingspark.operators.joins import keys_absent, lookup_join
 from filingspark.plans.credit_register import FACT_COLUMNS, OP_KEY, CreditRegister
@@ -668,12 +668,16 @@ def release_gate(spark: SparkSession, folder: str) -> DataFrame:
     return release(_monthly(spark, folder, "release_gate"))
 
 
+def _last_month(config: cfg.RunConfig) -> str:
+    """The last day of the month before the run's ``as_of`` date."""
+    return (config.as_of.replace(day=1) - _dt.timedelta(days=1)).strftime("%Y%m%d")
+
+
 def month_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     """Last month's delivered contracts against this month's: kept, new, exited or missing.
     This month is the one that ended last before the run's ``as_of`` date."""
     run = _run(spark, folder)
-    month = (run.config.as_of.replace(day=1) - _dt.timedelta(days=1)).strftime("%Y%m%d")
-    rows = run.base.where((F.col("dt_data") == month) & F.col("op_pos").isNotNull())
+    rows = run.base.where((F.col("dt_data") == _last_month(run.config)) & F.col("op_pos").isNotNull())
     closing = run.surviving(rows.select("Contrt", "NUM_CTA_CATAO", "Mod", *[f"raw_{b}" for b in layout.BUCKETS]))
     return exposure.rollforward(exposure.delivered_exposure(_deliveries(spark, folder).doc.child_units), closing)
 
@@ -683,3 +687,16 @@ def low_exposure_split(spark: SparkSession, folder: str) -> DataFrame:
     are split over both portfolios."""
     rows = _run(spark, folder).rewritten.where(F.col("op_pos").isNotNull())
     return exposure.low_by_split(rows.select("dt_data", "Cd", "portfolio", "Tp_2", *[f"raw_{b}" for b in layout.BUCKETS]))
+
+
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed since the month's filings were delivered before: contracts added or removed,
+    and each changed attribute with both values."""
+    from filingspark.operators import render
+    from filingspark.plans.monthly import MonthlyRun
+
+    run = MonthlyRun(spark, folder, out_root="")
+    month = run.register.work_rows.where((F.col("dt_data") == _last_month(run.config)) & F.col("op_pos").isNotNull())
+    now = render.render_operations(run.ready(month)).select("portfolio", F.col("op_xml").alias("text"))
+    before = changes.delivered_operations(tables.read_lines(spark, folder, tables.INTERIM_DELIVERY_LINES))
+    return changes.delivery_changes(before, now)
