@@ -34,7 +34,7 @@ RARE = 8
 # Frequent tokens of a prefix that a class should get.
 PER_CLASS = 4
 # Rounds in which every bucket is compared with one of its sets, before all that remain unlinked are compared.
-HUB_ROUNDS = 2
+HUB_ROUNDS = 1
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
