@@ -71,6 +71,12 @@ class RunConfig:
     # Optional rule of the corrected renegotiation layout (off by default).
     renegotiated_inf: bool = False
     suppress_inf_cd: bool = False
+    # Lines table of the filings, and whether they have the wider layout: then facts and
+    # documents keep every stage and loss of an operation.
+    filings: str = "filing_lines"
+    wide_layout: bool = False
+    # Only filings whose root names this month (DtBase, such as 2026-04); all if empty.
+    base_month: str = ""
     # Lines per scan block of the filing reader; None sizes it from the data.
     lines_per_block: int | None = None
     extra: dict = field(default_factory=dict)

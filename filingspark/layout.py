@@ -52,9 +52,9 @@ COLLATERAL_ATTRS = ["Tp", "Ident", "PercGar", "VlrOrig", "VlrData", "DtReav"]
 INFO_ATTRS = ["Cd", "Ident", "Tp", "Valor", "Perc", "Qtd"]
 ACCOUNTING_ATTRS = ["ClasAtFin", "EstInstFin", "VlrContBr", "TJE", "CartProvMin", "RendMes"]
 STAGE_ATTRS = ["Motivo", "DtAlocacao"]
-# Loss element attributes are not part of the published layout; callers of
-# the repeated-children reader name the ones they need.
+# Losses stand only in the wider layout, which also has several stages an operation.
 LOSS_TAG = "Perda"
+LOSS_ATTRS = ["Tp", "Valor", "DtPerda", "Descr"]
 
 # Children of an operation in the mandated order, with their rank.
 OPERATION_CHILDREN = ["Venc", "Gar", "Inf", "ContInstFinRes4966"]

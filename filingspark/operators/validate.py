@@ -8,6 +8,7 @@ name starts with ``runoff`` is a run-off delivery, any other a primary one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,6 +38,15 @@ _VENC_TAG = r"<Venc((?:\s+[^\s=/>]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*)\s*/?>"
 _BUCKET_ATTR = r"\sv\d+\s*=\s*([\"'])(.*?)\1"
 
 
+@dataclass(frozen=True)
+class Operations:
+    """Operations that the checks read like those of delivered documents: ``operations`` and
+    ``headers`` have the columns of ``Deliveries``.  ``op_seq`` may be any key."""
+
+    operations: DataFrame
+    headers: DataFrame
+
+
 class Deliveries:
     """Operations, blocks and headers of delivered documents."""
 
@@ -74,7 +84,7 @@ def _account(contrt: Column) -> Column:
     return F.substring(F.trim(contrt), 1, 19)
 
 
-def check_id_prefix(d: Deliveries) -> DataFrame:
+def check_id_prefix(d: Deliveries | Operations) -> DataFrame:
     """S81: an IPOC of 8+ characters must start with the header CNPJ."""
     cnpj = d.headers.select("file_name", "CNPJ").where(F.col("CNPJ").isNotNull())
     ops = d.operations.select("file_name", "op_seq", "Cd", F.col("op._Contrt").alias("Contrt"), F.col("op._IPOC").alias("IPOC"))
@@ -101,7 +111,7 @@ def _direct_children(text: Column) -> Column:
     return F.aggregate(tokens, start, step)["kids"]
 
 
-def check_child_order(d: Deliveries) -> DataFrame:
+def check_child_order(d: Deliveries | Operations) -> DataFrame:
     """B01: ranked children (Venc 1, Gar 2, Inf 3, accounting block 4) must not
     fall below the highest rank seen before them in the operation; children
     of other names are skipped but still counted in ``child_seq``."""
@@ -132,7 +142,7 @@ def check_child_order(d: Deliveries) -> DataFrame:
     )
 
 
-def check_stage(d: Deliveries) -> DataFrame:
+def check_stage(d: Deliveries | Operations) -> DataFrame:
     """C83 (informative): accounting block with EstInstFin but no complete
     Estagio, and no exit-type Inf."""
     op = F.col("op")
@@ -174,15 +184,12 @@ def check_min_exposure(d: Deliveries, threshold: str = config.MIN_EXPOSURE) -> D
     )
 
 
-def check_routing(d: Deliveries, runoff_accounts: DataFrame) -> DataFrame:
-    """Run-off accounts must appear only in run-off files and others only in primary files."""
-    if runoff_accounts.limit(1).count() == 0:
-        return d.operations.sparkSession.createDataFrame(
-            [], "file_name string, op_seq bigint, Cd string, Contrt string, detail string"
-        )
+def check_routing(d: Deliveries | Operations, runoff_accounts: DataFrame) -> DataFrame:
+    """Run-off accounts must appear only in run-off files and others only in primary files.
+    Without any run-off account there is nothing to compare with, and no violation."""
     ops = d.operations.select(
         "file_name", "op_seq", "Cd", F.col("op._Contrt").alias("Contrt"), "runoff_file"
-    ).where(F.col("Contrt").isNotNull()).withColumn("acct", _account(F.col("Contrt")))
+    ).where(F.col("Contrt").isNotNull() & F.lit(not runoff_accounts.isEmpty())).withColumn("acct", _account(F.col("Contrt")))
     accounts = runoff_accounts.select(F.col("account").alias("acct")).distinct().withColumn("in_set", F.lit(True))
     joined = lookup_join(ops, accounts, "acct", "left")
     in_set = F.coalesce(F.col("in_set"), F.lit(False))
@@ -191,7 +198,7 @@ def check_routing(d: Deliveries, runoff_accounts: DataFrame) -> DataFrame:
     )
 
 
-def check_exclusion(d: Deliveries, blocked_accounts: DataFrame) -> DataFrame:
+def check_exclusion(d: Deliveries | Operations, blocked_accounts: DataFrame) -> DataFrame:
     """No card-modality operation on a blocked account may survive."""
     ops = d.operations.select(
         "file_name", "op_seq", "Cd", F.col("op._Contrt").alias("Contrt"), F.col("op._Mod").alias("Mod")

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark import config as cfg
 from filingspark import layout
 from filingspark.functions.text import account_key, contract_key, lenient_decimal, pad_keep_right
 from filingspark.operators import accounts, filing, ids, renegotiation, rules
-from filingspark.operators.joins import lookup_join
+from filingspark.operators.joins import broadcast_if_small, lookup_join
 from filingspark.sources import tables
 from filingspark.sources.lookups import read_lookup
 from filingspark.sources.xml_lines import XmlLinesDocument
@@ -44,11 +44,14 @@ WORK_EXTRA = (
     ["portfolio", "Autorzc", "PorteCli", "IniRelactCli", "FatAnual", "ClassCli", "TpCtrl", "TpCtrlNorm", "CongEcon"]
     + [a for a in layout.OPERATION_ATTRS if a not in ("IPOC", "Contrt", "Mod", "CaracEspecial")]
     + ["Ident", "Valor", "Perc", "Qtd", "Tp_3", "Ident_2", "PercGar", "VlrOrig", "VlrData", "DtReav"]
-    + ["ClasAtFin", "EstInstFin", "VlrContBr4966", "TJE", "CartProvMin", "RendMes", "EstagioMotivo", "EstagioDtAlocacao"]
+    + ["ClasAtFin", "EstInstFin", "VlrContBr4966", "TJE", "CartProvMin", "RendMes"]
     + [f"raw_{m}" for m in layout.MEASURES]
     + ["src_Cd_2"]
 )
 
+STAGE_COLUMNS = ["EstagioMotivo", "EstagioDtAlocacao"]
+WIDE_STAGE_COLUMNS = ["stages", "losses"]
+
 RENEG_FIELDS = ["VerificaReneg", "NUM_OPER_RENEG_PCELD", "VAL_RENEG_OPER_CATAO", "MES_MOVTO_ACORD"]
 INF_OUT = ["Cd_2", "Tp_2", "Ident", "Valor", "Perc", "Qtd"]
 
@@ -68,8 +71,12 @@ class CreditRegister:
 
     @cached_property
     def doc(self) -> XmlLinesDocument:
-        lines = tables.read_lines(self.spark, self.folder, tables.FILING_LINES)
-        return XmlLinesDocument(lines, lines_per_block=self.config.lines_per_block)
+        lines = tables.read_lines(self.spark, self.folder, self.config.filings)
+        if self.config.base_month:
+            of_month = XmlLinesDocument(lines).headers.where(F.col("DtBase") == self.config.base_month)
+            lines = lines.join(broadcast_if_small(of_month.select("file_name")), "file_name", "left_semi")
+        operation = layout.operation_struct(self.config.wide_layout, layout.LOSS_ATTRS)
+        return XmlLinesDocument(lines, child_schema=operation, lines_per_block=self.config.lines_per_block)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -116,8 +123,7 @@ class CreditRegister:
             *[c.alias(f"raw_{n}") for c, n in zip(filing.raw_measure_columns(), layout.MEASURES)],
             *[F.col(f"op.ContInstFinRes4966._{a}").alias(a) for a in ("ClasAtFin", "EstInstFin", "TJE", "CartProvMin", "RendMes")],
             F.col("op.ContInstFinRes4966._VlrContBr").alias("VlrContBr4966"),
-            F.col("op.ContInstFinRes4966.Estagio._Motivo").alias("EstagioMotivo"),
-            F.col("op.ContInstFinRes4966.Estagio._DtAlocacao").alias("EstagioDtAlocacao"),
+            *self._stage_columns(),
         )
         ops = ops.withColumns(
             {
@@ -127,6 +133,15 @@ class CreditRegister:
         )
         return filing.with_file_dates(ops, self.dates)
 
+    def _stage_columns(self) -> list[Column]:
+        """The operation's stage allocation; in the wider layout all stages and losses, in document order."""
+        accounting = F.col("op.ContInstFinRes4966")
+        if not self.config.wide_layout:
+            return [accounting["Estagio"][f"_{a}"].alias(f"Estagio{a}") for a in layout.STAGE_ATTRS]
+        lists = {"stages": ("Estagio", layout.STAGE_ATTRS), "losses": (layout.LOSS_TAG, layout.LOSS_ATTRS)}
+        named = lambda attrs: f"array<struct<{', '.join(f'{a}: string' for a in attrs)}>>"
+        return [accounting[tag].cast(named(attrs)).alias(name) for name, (tag, attrs) in lists.items()]
+
     @cached_property
     def with_ids(self) -> DataFrame:
         """Base rows with the corrected id, party id, special feature and exclusion flag.
@@ -189,7 +204,8 @@ class CreditRegister:
     @cached_property
     def work_rows(self) -> DataFrame:
         """Fact rows plus everything the documents need (the checkpointed table)."""
-        extra = [c for c in WORK_EXTRA if c not in FACT_COLUMNS]
+        stages = WIDE_STAGE_COLUMNS if self.config.wide_layout else STAGE_COLUMNS
+        extra = [c for c in WORK_EXTRA + stages if c not in FACT_COLUMNS]
         return self.rewritten.select(*FACT_COLUMNS, *extra)
 
     @cached_property

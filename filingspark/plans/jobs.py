@@ -700,3 +700,35 @@ def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     now = render.render_operations(run.ready(month)).select("portfolio", F.col("op_xml").alias("text"))
     before = changes.delivered_operations(tables.read_lines(spark, folder, tables.INTERIM_DELIVERY_LINES))
     return changes.delivery_changes(before, now)
+
+
+def wide_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The month's documents from filings in the wider layout, with every stage and loss of
+    each operation; returns the numbered lines of each document."""
+    from filingspark.plans.lineage import new_work_dir
+    from filingspark.plans.monthly import MonthlyRun
+    from filingspark.plans.release import deliver, numbered_lines
+
+    config = cfg.RunConfig(filings=tables.WIDE_FILING_LINES, wide_layout=True)
+    run = MonthlyRun(spark, folder, new_work_dir(spark, "wide_documents"), config)
+    return deliver(run, numbered_lines(run.document_rows(run.normalized())))
+
+
+def late_redelivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivers the month before last again, with the records that arrived late for it;
+    returns operations and exposure per portfolio and contract of the new filings."""
+    from filingspark.plans.lineage import new_work_dir
+    from filingspark.plans.monthly import MonthlyRun
+    from filingspark.plans.redelivery import redeliver
+
+    last = _dt.datetime.strptime(_last_month(cfg.RunConfig()), "%Y%m%d")
+    month = last.replace(day=1) - _dt.timedelta(days=1)
+    late = MonthlyRun(spark, folder, new_work_dir(spark, "late_redelivery"), cfg.RunConfig(base_month=f"{month:%Y-%m}"))
+    return redeliver(late, tables.read_lines(spark, folder, tables.DELIVERY_LINES), f"{month:%Y%m%d}")
+
+
+def violation_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operation that breaks a rule in the month's documents, traced to its source record."""
+    from filingspark.plans.origins import violation_origins as traced
+
+    return traced(_monthly(spark, folder, "violation_origins"))

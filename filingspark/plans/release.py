@@ -20,19 +20,33 @@ from filingspark.sinks import writers
 DOCUMENT = ["dt_data", "portfolio"]
 
 
-def document_lines(run: MonthlyRun, normalized: DataFrame) -> DataFrame:
-    """The run's documents as a lines table; ``line_no`` rises along each document."""
-    rows = run.document_rows(normalized)
+def numbered_lines(rows: DataFrame) -> DataFrame:
+    """Document rows as a lines table, with the lines of each document numbered from 1.
+
+    The sorted lines are written once.  A document's lines lie in a run of consecutive
+    tasks, so their numbers follow from its line count in each task.
+    """
+    spark = rows.sparkSession
     order = [F.col(c).asc_nulls_first() for c in [*DOCUMENT, *DOCUMENT_ORDER]]
-    lines = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        *DOCUMENT,
-        F.concat_ws("_", "portfolio", "dt_data").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("text").alias("line"),
-    )
-    path = new_work_dir(run.spark, "document_lines")
-    lines.write.parquet(path)
-    return run.spark.read.schema(lines.schema).parquet(path)
+    lines = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*DOCUMENT, F.explode(F.split("text", "\n", -1)).alias("line"))
+    path = new_work_dir(spark, "document_lines")
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    # The upper bits of a place are the number of the task that wrote the line.
+    placed = spark.read.schema(placed.schema).parquet(path).withColumn("task", F.shiftright("place", 33))
+    runs = placed.groupBy(*DOCUMENT, "task").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy(*DOCUMENT).orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.select(*DOCUMENT, "task", (F.coalesce(earlier, F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    name = F.concat_ws("_", "portfolio", "dt_data").alias("file_name")
+    return placed.join(broadcast_if_small(runs), [*DOCUMENT, "task"]).select(*DOCUMENT, name, (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def deliver(run: MonthlyRun, lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """Writes documents given as numbered lines below ``folder`` (by default the run's documents); returns the lines."""
+    documents = lines.select(*DOCUMENT, "line_no", "line")
+    dates = [r["dt_data"] for r in documents.select("dt_data").distinct().collect()]  # a handful
+    writers.replace_documents(documents, folder or run.out.documents, dates, ["portfolio"], ["line_no"], text="line")
+    return documents
 
 
 def release(run: MonthlyRun) -> DataFrame:
@@ -41,7 +55,7 @@ def release(run: MonthlyRun) -> DataFrame:
     Returns one row per document and rule: the number of ``violations``, the ``status`` and
     whether the document was ``released``, that is, none of its rules failed.
     """
-    lines = document_lines(run, run.normalized())
+    lines = numbered_lines(run.document_rows(run.normalized()))
     report = validate.validation_report(validate.Deliveries(lines), run.register.account_records)
     failed = F.max(F.col("status") == "FAIL").over(Window.partitionBy("file_name"))
     documents = lines.select("file_name", *DOCUMENT).distinct()
