@@ -35,6 +35,8 @@ RARE = 8
 PER_CLASS = 4
 # Rounds in which every bucket is compared with one of its sets, before all that remain unlinked are compared.
 HUB_ROUNDS = 1
+# Bits of a set's parities (a power of two).
+PARITIES = 2048
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -146,6 +148,21 @@ def _looked_up(sets: DataFrame, percent: int) -> DataFrame:
     return stored(found.join(shared, "signature"), "looked_up")
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """For each of the ``sets`` as ``node`` its ``bits``: tokens are dealt to bits, and each token flips its bit.
+
+    Two sets differ in at least as many tokens as their bits do, so most pairs that aren't alike are
+    told apart without their tokens.  For very large sets the bound is weak, never wrong.
+    """
+
+    @arrow_udf("array<bigint>")
+    def bits(tokens: pa.Array) -> pa.Array:
+        counts = (np.bincount(t.values.to_numpy() & PARITIES - 1, minlength=PARITIES) for t in tokens)
+        return pa.array([np.packbits(c & 1).view(np.int64) for c in counts], pa.list_(pa.int64()))
+
+    return sets.select(F.col("id").alias("node"), bits("tokens").alias("bits"))
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose sets are alike enough."""
     tokens = lambda name: sets.select(F.col("id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
@@ -164,6 +181,12 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         most = F.least(k, other_k)
         return 100 * most >= percent * (F.col(n) + F.col(other_n) - most)
 
+    def differ_little() -> Column:
+        """The sets' parities leave it open whether they are alike."""
+        flipped = F.zip_with("bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        both = F.col("n") + F.col("other_n")
+        return (100 + percent) * (both - F.aggregate(flipped, F.lit(0), lambda total, more: total + more)) >= 2 * percent * both
+
     for turn in range(HUB_ROUNDS + 1):
         rooted = lookup_join(members.withColumnRenamed("id", "node"), roots, "node").withColumn("root", F.coalesce("root", "node"))
         # First the set with the fewest tokens of its own: most likely the text that the others were made from.
@@ -178,10 +201,12 @@ def _linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         else:
             left = stored(rooted.join(several.select("signature"), "signature", "left_semi"), "not_linked_yet")
-            other = left.select("signature", F.col("early").alias("other_early"), F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("k").alias("other_k"), F.col("root").alias("other_root"))
+            bits = stored(_parities(lookup_join(sets, left.select(F.col("node").alias("id")).distinct(), "id", "left_semi")), "parities")
+            left = lookup_join(left, bits, "node")
+            other = left.select("signature", F.col("bits").alias("other_bits"), F.col("early").alias("other_early"), F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("k").alias("other_k"), F.col("root").alias("other_root"))
             apart = (F.col("root") < F.col("other_root")) & can_be_alike("n", "k", "other_n", "other_k")
             in_reach = (F.col("early") | (F.col("n") > F.col("other_n"))) & (F.col("other_early") | (F.col("other_n") > F.col("n")))
-            pairs = left.join(other, "signature").where(apart & in_reach).select(F.col("node").alias("a"), "b")
+            pairs = left.join(other, "signature").where(apart & in_reach & differ_little()).select(F.col("node").alias("a"), "b")
         new = _alike(stored(pairs.distinct(), "pairs"), sets, percent)
         links = stored(new if links is None else links.unionByName(new), "alike")  # of all rounds
         roots = connected_components(links)
