@@ -195,6 +195,27 @@ def _cut_root_end(text: Column, root_tag: str) -> Column:
     return F.substring_index(text, f"</{root_tag}>", 1)
 
 
+def _left_open(tags: Column) -> Column:
+    """Elements that a text without comments begins, less those that it ends."""
+    starts = r"""<[^\s<>/!?](?:"[^"]*"|'[^']*'|[^<>"']++)*(?<!/)>"""
+    return F.regexp_count(tags, F.lit(starts)) - F.regexp_count(tags, F.lit("</"))
+
+
+def _total_before(units: DataFrame, value: Column, name: str) -> DataFrame:
+    """``units`` with ``name``, the sum of ``value`` over the earlier units of the same record.
+
+    Summed block by block, as a record may hold a large share of all units.
+    """
+    keys = ["file_name", "cli_seq", "block"]
+    units = units.withColumn("block", F.floor(F.col("unit_seq") / F.lit(_MAX_BLOCK))).withColumn("value", value)
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = units.groupBy(*keys).agg(F.sum("value").alias("total"))
+    blocks = blocks.select(*keys, F.sum("total").over(earlier(*keys[:2]).orderBy("block")).alias("total"))
+    inside = F.sum("value").over(earlier(*keys).orderBy("unit_seq"))
+    found = units.withColumn("inside", inside).join(blocks, keys)
+    return found.withColumn(name, F.coalesce("total", F.lit(0)) + F.coalesce("inside", F.lit(0))).drop("block", "value", "total", "inside")
+
+
 class XmlLinesDocument:
     """Views over documents stored as lines: headers, records, operations.
 
@@ -236,10 +257,13 @@ class XmlLinesDocument:
         """Every unit parsed once, written to the work folder and read back.
 
         Columns: file_name, unit_seq, kind, cli_seq, op_seq, text, ``head``
-        (root attributes, prolog unit only), ``rec`` (record start tag) and
-        ``child`` (parsed child element).  Later views read this table with
+        (root attributes, prolog unit only), ``rec`` (record start tag),
+        ``child`` (parsed child element) and ``depth`` (elements left open).  Later views read this table with
         only the columns they need, so the text is cut and parsed once.
         """
+        return self._with_whole_elements(self._stored(self._parsed(self.raw_units), "units"))
+
+    def _parsed(self, units: DataFrame) -> DataFrame:
         body = _cut_root_end(F.col("text"), self.root_tag)
         tags = without_sections(body)
         closes = tags.rlike(rf"</{self.record_tag}>\s*$")
@@ -247,7 +271,7 @@ class XmlLinesDocument:
         wrapped = T.StructType([T.StructField(self.child_tag, self.child_schema)])
         is_r = F.col("kind") == "R"
         is_c = (F.col("kind") == "C") & (F.col("cli_seq") > 0)
-        first = self.raw_units.select(
+        first = units.select(
             "file_name",
             "unit_seq",
             "kind",
@@ -263,7 +287,16 @@ class XmlLinesDocument:
         root_names = [f.name for f in self.root_schema.fields]
         head_ok = F.col(f"h.{CORRUPT}").isNull()
         complete = F.col(f"p1.{CORRUPT}").isNull()
-        parsed = first.select(
+        tag_ok = complete | F.col(f"p2.{CORRUPT}").isNull()
+        child_ok = F.col(f"p.{CORRUPT}").isNull()
+        # Text that parses tells its depth; tags are counted only where it doesn't.
+        depth = (
+            F.when(is_r & complete, 0)
+            .when(is_r & tag_ok, 1)
+            .when(is_c & child_ok, -F.col("closes").cast("int"))
+            .when(is_r | is_c, _left_open(tags))
+        )
+        return first.select(
             "file_name",
             "unit_seq",
             "kind",
@@ -278,7 +311,7 @@ class XmlLinesDocument:
                 is_r,
                 F.struct(
                     complete.alias("complete"),
-                    (complete | F.col(f"p2.{CORRUPT}").isNull()).alias("tag_ok"),
+                    tag_ok.alias("tag_ok"),
                     F.when(complete, F.col("p1")).otherwise(F.col("p2")).alias("attrs"),
                 ),
             ).alias("rec"),
@@ -286,12 +319,43 @@ class XmlLinesDocument:
                 is_c,
                 F.struct(
                     F.col("closes").alias("closes"),
-                    F.col(f"p.{CORRUPT}").isNull().alias("ok"),
+                    child_ok.alias("ok"),
                     F.col(f"p.{self.child_tag}").alias("op"),
                 ),
             ).alias("child"),
+            depth.alias("depth"),
+        )
+
+    def _with_whole_elements(self, units: DataFrame) -> DataFrame:
+        """``units`` in which elements unknown to the layout are whole, with any operations inside.
+
+        Such an operation belongs to the unknown element, not to the record, and cutting there
+        leaves units that do not parse.  So only records with such units are looked at: what
+        begins inside an open element is joined to the unit where that element begins, which is
+        parsed again.  An unknown element thus has to fit one row.
+        """
+        keys = ["file_name", "cli_seq"]
+        failed = units.where(~F.coalesce("rec.tag_ok", "child.ok", F.lit(True))).select(*keys).distinct()
+        failed = self._stored(failed, "failed_records")
+        if failed.isEmpty():
+            return units
+        places = units.join(broadcast_if_small(failed), keys, "left_semi").select(*keys, "unit_seq", "op_seq", "depth")
+        # Records that end all they begin; the others are malformed for good.
+        closed = places.groupBy(*keys).agg(F.sum("depth").alias("open"), F.min("op_seq").alias("op_base")).where("open = 0").drop("open")
+        placed = _total_before(places.join(broadcast_if_small(closed), keys), F.col("depth"), "around")
+        own = (F.col("around") <= 1).cast("int")
+        placed = self._stored(_total_before(placed, own, "nth").withColumn("nth", F.col("nth") + own), "placed_units")
+        mended = self._stored(placed.where("around > 1").select(*keys).distinct(), "records_with_unknown_elements")
+        if mended.isEmpty():
+            return units
+        pieces = units.select(*keys, "unit_seq", "kind", "text").join(placed.join(broadcast_if_small(mended), keys, "left_semi"), [*keys, "unit_seq"])
+        whole = pieces.groupBy(*keys, "nth", (F.col("op_base") + F.col("nth") - 1).alias("op_seq")).agg(
+            F.min("unit_seq").alias("unit_seq"),
+            F.min_by("kind", "unit_seq").alias("kind"),
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("unit_seq", "text"))), lambda s: s["text"]), "").alias("text"),
         )
-        return self._stored(parsed, "units")
+        whole = self._stored(self._parsed(whole), "whole_units")
+        return units.join(broadcast_if_small(mended), keys, "left_anti").unionByName(whole)
 
     # -- headers -----------------------------------------------------------
     def _root_tag(self, prolog: Column) -> Column:

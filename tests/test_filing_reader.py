@@ -8,7 +8,7 @@ from filingspark.operators import structure, validate
 from filingspark.plans import jobs
 from filingspark.plans.lineage import new_work_dir
 from filingspark.sources.xml_lines import XmlLinesDocument
-from filingspark.sources import tables
+from filingspark.sources import tables, xml_lines
 from tests import brute
 
 
@@ -132,6 +132,31 @@ def test_comments_and_cdata_hold_no_records(spark):
         assert whole == "\n" + "\n".join(text)
 
 
+@pytest.mark.parametrize("scan, block", [(1, 2), (1 << 20, 100)])
+def test_unknown_elements_keep_their_operations(spark, monkeypatch, scan, block):
+    # Made-up document: elements that the layout does not know, with what looks like the record's operations.
+    monkeypatch.setattr(xml_lines, "_MAX_BLOCK", scan)
+    text = [
+        '<Doc3040 DtBase="2026-05">',
+        ' <Cli Cd="1"><Old note="a > b/>"><Op IPOC="x"/>',
+        '   <Op IPOC="x"><Venc v110="1"/></Op></Old>',
+        '  <Op IPOC="A"/><Older><Old><Op IPOC="x"/></Old><Op IPOC="x"/></Older><Op IPOC="B"><Old><Op IPOC="x"/></Old></Op>',
+        '  <Op IPOC="C"/></Cli>',
+        ' <Cli Cd="2"><Old><Op IPOC="x"/></Old></Cli>',
+        ' <Cli Cd="3"><Old><Op IPOC="x"/><Op IPOC="y"/></Cli>',
+        ' <Cli Cd="4"><Old><Op IPOC="x"/></Odd></Cli>',
+        ' <Cli Cd="5"><Op IPOC="D"/><Old><Op IPOC="x"/></Old></Cli>',
+        '</Doc3040>',
+    ]
+    lines = spark.createDataFrame([("doc_20260531.xml", i, t) for i, t in enumerate(text, start=1)], "file_name string, line_no long, line string")
+    doc = XmlLinesDocument(lines, lines_per_block=block)
+    recs = [(r.cli_seq, r.Cd, r.op_count, r.malformed) for r in doc.records.orderBy("cli_seq").collect()]
+    assert recs == [(1, "1", 3, False), (2, "2", 0, False), (3, None, 0, True), (4, None, 0, True), (5, "5", 1, False)]
+    ops = sorted((r.cli_seq, r.op_pos, r.op._IPOC) for r in doc.operations.collect() if r.op)
+    assert ops == [(1, 0, "A"), (1, 1, "B"), (1, 2, "C"), (5, 0, "D")]
+    assert {r.cli_seq: r.raw.strip() for r in doc.malformed.collect()} == {3: text[6].strip(), 4: text[7].strip()}
+
+
 def test_comments_change_no_check(spark):
     # Made-up delivery; the second has comments that name elements, amounts and attributes.
     op = '<Op IPOC="12345678A" Contrt="1"><Venc v110="300.00"/>{}<ContInstFinRes4966 EstInstFin="1"><Estagio Motivo="1" DtAlocacao="2026-05-01"/></ContInstFinRes4966></Op>'
