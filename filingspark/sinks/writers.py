@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,9 +88,9 @@ def write_documents(
 
     Rows are range-partitioned on (document keys, order) and sorted inside
     each partition, so every task writes a contiguous slice of one or more
-    documents; concatenating a document folder's part files in name order
-    gives the document.  No document passes through a single task or the
-    driver.  ``order`` columns must give a total order inside a document.
+    documents.  Then ``join_parts`` makes each document one file where the file system
+    can; elsewhere its part files in name order are the document.  No document passes
+    through a single task or the driver.  ``order`` columns must give a total order inside a document.
     With ``one_file`` a document is one file, written by one task: for lists
     that are small beside the data.  With ``whole_path`` all documents that ``path``
     held are replaced, not only those written again.
@@ -108,6 +110,7 @@ def write_documents(
         .partitionBy(*doc_keys)
         .text(path)
     )
+    join_parts(spark, path)
 
 
 def replace_documents(rows: DataFrame, path: str, dates: list[str], keys: list[str], order: list[str], text: str = "text") -> None:
@@ -150,34 +153,29 @@ def document_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-def concat_document(spark: SparkSession, folder: str, target: str) -> bool:
-    """Join a document folder's parts into the single file ``target`` using the
-    file system's own concatenation (a metadata operation where supported).
+def join_parts(spark: SparkSession, path: str) -> bool:
+    """Make each document under ``path`` a single file, by the file system's own concatenation.
 
-    Returns False, leaving the ordered parts in place, where the file system
-    cannot concatenate.
+    That moves no data: the first part takes over the blocks of the others.  Where the
+    file system cannot do it, the parts stay as they are, in order, and the result is False.
     """
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = src.getFileSystem(conf)
-    parts = sorted(
-        (s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
-    )
-    if not parts:
-        return False
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    try:
-        fs.rename(parts[0], dst)
-        if len(parts) > 1:
-            arr = spark._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
-            for i, p in enumerate(parts[1:]):
-                arr[i] = p
-            fs.concat(dst, arr)
-        return True
-    except Exception as exc:
-        log.info("file system cannot concatenate %s (%s); parts stay in name order", folder, exc)
-        if fs.exists(dst) and not fs.exists(parts[0]):
-            fs.rename(dst, parts[0])
-        return False
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, documents = fs.listFiles(root, True), {}
+    while files.hasNext():
+        part = files.next().getPath()
+        if part.getName().startswith("part-"):
+            documents.setdefault(part.getParent().toString(), []).append(part)
+    for folder, parts in documents.items():
+        first, *others = sorted(parts, key=lambda p: (int(p.getName().split("-")[1]), p.getName()))
+        if others:
+            rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(others))
+            for n, part in enumerate(others):
+                rest[n] = part
+            try:
+                fs.concat(first, rest)
+            except (Py4JJavaError, UnsupportedOperationException) as error:
+                log.info("%s stays in %d parts: %s", folder, len(parts), error)
+                return False
+    return True
