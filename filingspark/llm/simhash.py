@@ -118,8 +118,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each component: that with the smallest doc_id.
 
-    All columns stay as they are.  Rows with the same id are one document; rows
-    with a null id are kept, as nothing tells them apart.
+    All columns stay as they are.  Rows with the same id are one document, which stays if
+    any of its texts is the one that stands for a component, so no text is lost; rows with
+    a null id are kept, as nothing tells them apart.
     """
-    dropped = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
+    stands = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stands")
+    dropped = near_duplicates(docs, shingle, max_bits).where("doc_id is not null").groupBy("doc_id").agg(stands).where("not stands").select("doc_id")
     return docs.join(broadcast_if_small(stored(dropped, "near_duplicates")), "doc_id", "left_anti").select(*docs.columns)
