@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is written as Parquet and read again as the next one's input, so a
-run that stops can go on from the last finished table, and no stage repeats the
-work of those before it.
+Each stage is written as Parquet and read again as the next one's input, so no stage
+repeats the work of those before it, even if executors are lost.
 """
 
 from __future__ import annotations
