@@ -193,3 +193,17 @@ def test_hot_record_path_gives_same_operations(spark, small):
     )
     assert got == want
     assert "BroadcastHashJoin" in plan
+
+
+def test_lines_are_cut_once(spark, monkeypatch):
+    plans, store = {}, XmlLinesDocument._stored
+
+    def noted(self, df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(self, df, name)
+
+    monkeypatch.setattr(XmlLinesDocument, "_stored", noted)
+    text = ["<Doc3040>", '<Cli Cd="1">', '<Op Mod="0203"/></Cli>', '<Cli Cd="2"/>', "</Doc3040>"]
+    lines = spark.createDataFrame([("a.xml", n, line) for n, line in enumerate(text, 1)], "file_name string, line_no long, line string")
+    assert XmlLinesDocument(lines, lines_per_block=2).units.count() == 4
+    assert plans["units"].count("Generate ") == 1
