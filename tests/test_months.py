@@ -89,3 +89,12 @@ def test_comments_do_not_break_records(spark, block):
     lines = spark.createDataFrame([("f.xml", n, line) for n, line in enumerate(text, 1)], "file_name string, line_no long, line string")
     records = XmlLinesDocument(lines, lines_per_block=block).records.orderBy("cli_seq").collect()
     assert [(r["Cd"], r["op_count"], r["malformed"]) for r in records] == [("1", 1, False), ("2", 1, False)]
+
+
+def test_finished_stages_are_read_without_the_filings(spark, small, tmp_path):
+    first = MonthlyRun(spark, small, str(tmp_path / "out"))
+    rows, bad = first.normalized(), first.quarantine()
+    again = MonthlyRun(spark, small, str(tmp_path / "out"), resume=True)
+    assert (again.normalized().schema, again.quarantine().schema) == (rows.schema, bad.schema)
+    assert again.normalized().count() == rows.count()
+    assert "units" not in vars(again.register.doc)
