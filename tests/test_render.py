@@ -102,3 +102,11 @@ def test_documents_read_back(spark, small, tmp_root):
     )
     assert got == want
     assert len(got) > 0
+
+
+def test_both_tags_of_a_client_come_from_one_pass(spark):
+    keys = [F.col("id").cast("string").alias(k) for k in render.BLOCK_KEYS]
+    operations = spark.range(3).select(*keys, F.lit(0).alias("op_pos"), F.lit("<Op/>").alias("text"))
+    fragments = render.client_fragments(operations)
+    assert fragments._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+    assert fragments.groupBy("part").count().orderBy("part").collect() == [(0, 3), (1, 3), (2, 3)]
