@@ -29,6 +29,12 @@ def test_each_kind_of_change(spark):
     ]
 
 
+def test_operations_are_read_once(spark):
+    rows = spark.createDataFrame([("primary", OPERATION.format("11111111", "c1", "1", "5.00"))], "portfolio string, text string")
+    plan = delivery_changes(rows, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan  # the fields are stored, so no later step takes them from the text again
+
+
 def test_numeric_references(spark):
     texts = ["a&#233;b", "&#xE9;&#128512;", "&amp;#233;", "x & y", "&lt;&#38;lt;"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(decoded(F.col("t"))).collect()
