@@ -207,3 +207,16 @@ def test_lines_are_cut_once(spark, monkeypatch):
     lines = spark.createDataFrame([("a.xml", n, line) for n, line in enumerate(text, 1)], "file_name string, line_no long, line string")
     assert XmlLinesDocument(lines, lines_per_block=2).units.count() == 4
     assert plans["units"].count("Generate ") == 1
+
+
+def _document(spark, *lines: str) -> XmlLinesDocument:
+    rows = [("filing", n, line) for n, line in enumerate(["<Doc3040>", *lines, "</Doc3040>"], 1)]
+    return XmlLinesDocument(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+
+
+def test_units_are_cut_only_at_start_tags(spark):
+    # Made-up text: it holds the character that marks cuts, and tags that begin in the middle of a line.
+    lines = ['<Cli Cd="1"><Op IPOC="a"/>￾<Op', ' IPOC="￾"/><Opx/>￾</Cli><Cli', 'Cd="2"/>']
+    units = _document(spark, *lines).raw_units.orderBy("unit_seq").collect()
+    assert "".join(u.text for u in units) == "\n" + "\n".join(["<Doc3040>", *lines, "</Doc3040>"])
+    assert [(u.kind, u.cli_seq, u.op_seq) for u in units] == [(None, 0, 0), ("R", 1, 0), ("C", 1, 1), ("C", 1, 2), ("R", 2, 2)]
