@@ -71,19 +71,18 @@ def unit_findings(text: Column, outer: Column) -> Column:
     return F.aggregate(tokens, start, step)["found"]
 
 
+def _well_formed_units(doc: XmlLinesDocument) -> DataFrame:
+    """Units of well-formed records.  The malformed ones are few, so leaving them out moves no text."""
+    units = doc.units.where(F.col("kind").isNotNull() & (F.col("cli_seq") > 0))
+    malformed = doc.records.where("malformed").select("file_name", "cli_seq")
+    return join_unique(units.select("file_name", "cli_seq", "op_seq", "kind", "text"), malformed, ["file_name", "cli_seq"], "left_anti")
+
+
 def schema_drift(doc: XmlLinesDocument) -> DataFrame:
     """Counts of unknown elements and attributes in well-formed records."""
-    good = doc.records.where(~F.col("malformed")).select("file_name", "cli_seq")
     body = F.substring_index(without_sections(F.col("text")), f"</{doc.root_tag}>", 1)
-    units = doc.units.where(F.col("kind").isNotNull() & (F.col("cli_seq") > 0)).select(
-        "file_name",
-        F.col("cli_seq").cast("int").alias("cli_seq"),
-        body.alias("text"),
-        F.when(F.col("kind") == "R", F.lit(doc.root_tag)).otherwise(F.lit(doc.record_tag)).alias("outer"),
-    )
-    found = join_unique(units, good, ["file_name", "cli_seq"], "left_semi").select(
-        "file_name", F.explode(unit_findings(F.col("text"), F.col("outer"))).alias("f")
-    )
+    outer = F.when(F.col("kind") == "R", F.lit(doc.root_tag)).otherwise(F.lit(doc.record_tag))
+    found = _well_formed_units(doc).select("file_name", F.explode(unit_findings(body, outer)).alias("f"))
     return found.groupBy("file_name", F.col("f.kind").alias("kind"), F.col("f.name").alias("name"), F.col("f.parent").alias("parent")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )

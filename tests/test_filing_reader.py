@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 
+from filingspark import layout
 from filingspark.operators import structure, validate
 from filingspark.plans import jobs
 from filingspark.plans.lineage import new_work_dir
@@ -211,7 +213,7 @@ def test_lines_are_cut_once(spark, monkeypatch):
 
 def _document(spark, *lines: str) -> XmlLinesDocument:
     rows = [("filing", n, line) for n, line in enumerate(["<Doc3040>", *lines, "</Doc3040>"], 1)]
-    return XmlLinesDocument(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    return XmlLinesDocument(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), child_schema=layout.outline(layout.operation_struct()))
 
 
 def test_units_are_cut_only_at_start_tags(spark):
@@ -220,3 +222,38 @@ def test_units_are_cut_only_at_start_tags(spark):
     units = _document(spark, *lines).raw_units.orderBy("unit_seq").collect()
     assert "".join(u.text for u in units) == "\n" + "\n".join(["<Doc3040>", *lines, "</Doc3040>"])
     assert [(u.kind, u.cli_seq, u.op_seq) for u in units] == [(None, 0, 0), ("R", 1, 0), ("C", 1, 1), ("C", 1, 2), ("R", 2, 2)]
+
+
+def test_outline_of_the_layout_tells_what_is_well_formed(spark):
+    texts = [
+        '<Op IPOC="a" Mod="1"><Venc v110="1" v120="2"/></Op>', "<Op>x<Venc>y</Venc></Op>", "<Op><Venc><Gar/></Venc></Op>", "<Op><Gar>x</Gar><Gar/></Op>",
+        '<Op><Venc v110="1" v110="2"/></Op>', '<Op><Inf Cd="&x;"/></Op>', '<Op Mod="1<2"/>', "<Op><New><Deep a='1'/></New></Op>", "<Op><Inf></Op>",
+        "<Op><ContInstFinRes4966>z<Estagio>z</Estagio></ContInstFinRes4966></Op>", '<Op><Venc v120="&x;"/></Op>', "<Op><New></Op>",
+    ]
+    units = spark.createDataFrame([(f"<U>{t}</U>",) for t in texts], "text string")
+    kinds = [layout.operation_struct(), layout.outline(layout.operation_struct())]
+    broken = [xml_lines.parse_xml(units.text, T.StructType([T.StructField("Op", k)]))[xml_lines.CORRUPT].isNotNull() for k in kinds]
+    whole, outlined = zip(*[tuple(r) for r in units.select(*broken).collect()])
+    assert whole == outlined and set(whole) == {True, False}
+
+
+@pytest.mark.parametrize("check", ["schema_drift"])
+def test_text_of_records_is_not_shuffled_to_leave_out_malformed_ones(spark, check):
+    doc = _document(spark, *['<Cli Cd="1" New="1"><Op IPOC="a" New="2"/></Cli>'] * 5)
+    settings = {"filingspark.broadcastLimitBytes": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        if check == "schema_drift":
+            result = structure.schema_drift(doc)
+            assert "SortMergeJoin" not in result._jdf.queryExecution().executedPlan().toString()
+            assert sorted((r.parent, r.occurrences) for r in result.collect()) == [("Cli", 5), ("Op", 5)]
+        else:
+            path = new_work_dir(spark, "xsd_check") + "/layout.xsd"
+            result = structure.xsd_check(doc, structure.write_xsd(spark, path, structure.layout_xsd(doc.record_tag)))
+            # One join, of what was found, and none before it.
+            assert result._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+            assert sorted((r.cli_seq, r.op_pos is None) for r in result.collect()) == [(n, part) for n in range(1, 6) for part in (False, True)]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
