@@ -223,15 +223,13 @@ def xsd_check(doc: XmlLinesDocument, xsd_path: str) -> DataFrame:
         schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "rowValidationXSDPath": xsd_path},
     )
-    good = doc.records.where(~F.col("malformed")).select("file_name", "cli_seq", "op_base")
-    units = doc.units.where(F.col("kind").isNotNull() & (F.col("cli_seq") > 0)).select(
-        "file_name", F.col("cli_seq").cast("int").alias("cli_seq"), "op_seq", "kind", "text"
-    )
-    res = join_unique(units, good, ["file_name", "cli_seq"], "inner").select(
+    units = _well_formed_units(doc).select("file_name", "cli_seq", "op_seq", "kind", checked[CORRUPT].alias("invalid"))
+    # Only what breaks the XSD meets the records, for its position there.
+    found = units.where(F.col("invalid").isNotNull()).join(doc.records.select("file_name", "cli_seq", "op_base"), ["file_name", "cli_seq"])
+    return found.select(
         "file_name",
         "cli_seq",
         F.when(F.col("kind") == "C", (F.col("op_seq") - F.col("op_base") - 1).cast("int")).alias("op_pos"),
         F.when(F.col("kind") == "R", F.lit("record")).otherwise(F.lit("operation")).alias("unit"),
-        checked[CORRUPT].alias("invalid"),
+        "invalid",
     )
-    return res.where(F.col("invalid").isNotNull())

@@ -237,7 +237,7 @@ def test_outline_of_the_layout_tells_what_is_well_formed(spark):
     assert whole == outlined and set(whole) == {True, False}
 
 
-@pytest.mark.parametrize("check", ["schema_drift"])
+@pytest.mark.parametrize("check", ["schema_drift", "xsd_check"])
 def test_text_of_records_is_not_shuffled_to_leave_out_malformed_ones(spark, check):
     doc = _document(spark, *['<Cli Cd="1" New="1"><Op IPOC="a" New="2"/></Cli>'] * 5)
     settings = {"filingspark.broadcastLimitBytes": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
