@@ -218,7 +218,7 @@ def _document(spark, *lines: str) -> XmlLinesDocument:
 
 def test_units_are_cut_only_at_start_tags(spark):
     # Made-up text: it holds the character that marks cuts, and tags that begin in the middle of a line.
-    lines = ['<Cli Cd="1"><Op IPOC="a"/>￾<Op', ' IPOC="￾"/><Opx/>￾</Cli><Cli', 'Cd="2"/>']
+    lines = ['<Cli Cd="1"><Op IPOC="a"/>\ufffe<Op', ' IPOC="\ufffe"/><Opx/>\ufffe</Cli><Cli', 'Cd="2"/>']
     units = _document(spark, *lines).raw_units.orderBy("unit_seq").collect()
     assert "".join(u.text for u in units) == "\n" + "\n".join(["<Doc3040>", *lines, "</Doc3040>"])
     assert [(u.kind, u.cli_seq, u.op_seq) for u in units] == [(None, 0, 0), ("R", 1, 0), ("C", 1, 1), ("C", 1, 2), ("R", 2, 2)]
