@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filingspark import layout
 from filingspark.operators import render
-from filingspark.plans.monthly import MonthlyRun
+from filingspark.plans.monthly import MonthlyRun, document_rows
 from filingspark.sources.xml_lines import XmlLinesDocument
 
 READY_COLUMNS = (
@@ -110,3 +110,13 @@ def test_both_tags_of_a_client_come_from_one_pass(spark):
     fragments = render.client_fragments(operations)
     assert fragments._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
     assert fragments.groupBy("part").count().orderBy("part").collect() == [(0, 3), (1, 3), (2, 3)]
+
+
+def test_operations_are_rendered_once_for_a_document(spark):
+    ready = _ready(spark, [{"dt_data": "20260531", "portfolio": "primary", "Cd": "1", "op_pos": n, "Contrt": f"c{n}"} for n in range(3)])
+    headers = spark.createDataFrame([("20260531", "primary", *["1"] * len(layout.ROOT_ATTRS))], ["dt_data", "portfolio", *layout.ROOT_ATTRS])
+    rows = document_rows(render.fragment_rows(ready), headers)
+    # What puts the rows in order reads stored text, not the plan that renders it.
+    assert rows.inputFiles() and all("/document_rows/" in path for path in rows.inputFiles())
+    texts = [r.text for r in rows.orderBy("section", "part", "op_pos").collect()]
+    assert [t.strip()[:4] for t in texts] == ["<?xm", "<Cli", "<Op ", "<Op ", "<Op ", "</Cl", "</Do"]
