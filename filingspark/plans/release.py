@@ -38,7 +38,8 @@ def numbered_lines(rows: DataFrame) -> DataFrame:
     earlier = F.sum("lines").over(Window.partitionBy(*DOCUMENT).orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     runs = runs.select(*DOCUMENT, "task", (F.coalesce(earlier, F.lit(0)) + 1 - F.col("first")).alias("shift"))
     name = F.concat_ws("_", "portfolio", "dt_data").alias("file_name")
-    return placed.join(broadcast_if_small(runs), [*DOCUMENT, "task"]).select(*DOCUMENT, name, (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    # One row per document and task: small, though its size is estimated from all lines.
+    return placed.join(F.broadcast(runs), [*DOCUMENT, "task"]).select(*DOCUMENT, name, (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def deliver(run: MonthlyRun, lines: DataFrame, folder: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from filingspark.plans.monthly import DOCUMENT_ORDER
+from filingspark.plans.release import numbered_lines
 from filingspark.sources.files import text_lines
 
 
@@ -29,3 +31,13 @@ def test_lines_of_files_are_numbered_in_place(spark, tmp_path, nothing_estimated
     lines = text_lines(spark, str(tmp_path), "*.xml")
     assert _joins(lines) == (True, False)
     assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "one"), (2, "two"), (3, "three")]
+
+
+def test_lines_of_documents_are_numbered_in_place(spark, nothing_estimated_small):
+    kinds = {"section": "int", "part": "int", "op_pos": "int"}
+    columns = ["dt_data", "portfolio", *DOCUMENT_ORDER]
+    texts = ["start\nnext", "middle", "end"]
+    rows = [tuple({"dt_data": "20260531", "portfolio": "primary", "section": n, "part": 0, "text": text}.get(c) for c in columns) for n, text in enumerate(texts)]
+    lines = numbered_lines(spark.createDataFrame(rows, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns)))
+    assert _joins(lines) == (True, False)
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "start"), (2, "next"), (3, "middle"), (4, "end")]
